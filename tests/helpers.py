@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import re
@@ -57,7 +58,10 @@ def _close(a, b, rel=1e-6, abs_=1e-6) -> bool:
         except (TypeError, ValueError):
             return False
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:19] == str(b)[:19] or a == b
+        if type(a) is not type(b):
+            a = a.date() if isinstance(a, datetime.datetime) else a
+            b = b.date() if isinstance(b, datetime.datetime) else b
+        return a == b
     return a == b
 
 
