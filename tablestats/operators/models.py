@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import LinearSVC, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,42 +191,105 @@ def linear_svm(
     label: str,
     c: float,
     weight: str = "weight",
-    max_iter: int = 100,
-    parallelism: int = 8,
+    max_iter: int = 30,
 ) -> DataFrame:
     """Multiclass linear SVM by one-against-one voting; adds ``predicted``.
 
-    Each class pair is a distributed ``LinearSVC`` fit on the weighted rows of
-    its two classes with regParam = 1 / (C · Σ weight), which is the soft-margin
-    objective ½|w|² + C Σ hinge. Fits run concurrently from driver threads.
-    A test row gets one vote per pair; the most votes win, ties to the
+    Every class pair (a, b) gets a soft-margin linear classifier minimising
+    ½|w|² + C Σ weight · max(0, 1 - y (w·x + w0))² (the squared-hinge SVM),
+    y = +1 for b and -1 for a. All pair models are fitted together by the
+    finite Newton method: one Spark aggregate per iteration gathers, for each
+    pair, the weighted second moments of the rows inside the margin, and the
+    driver solves one (d+1)×(d+1) system per pair. The shuffle carries one
+    partial sum per pair and task, whatever the number of rows.
+
+    A test row gets one vote per pair; the most votes win, ties go to the
     smallest label.
     """
+    import numpy as np
+
     labels = _label_index(train, label)
-    asm = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="skip")
-    base = asm.transform(train).select("_features", F.col(label).alias("_lab"), F.col(weight).alias("_w"))
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    totals = {r["_lab"]: r["_s"] for r in base.groupBy("_lab").agg(F.sum("_w").alias("_s")).collect()}
-    pairs = [(a, b) for i, a in enumerate(labels) for b in labels[i + 1 :]]
-
-    def fit(pair):
-        a, b = pair
-        rows = base.where(F.col("_lab").isin(a, b)).withColumn("_y", (F.col("_lab") == b).cast("double"))
-        reg = 1.0 / (c * (totals[a] + totals[b]))
-        m = LinearSVC(
-            featuresCol="_features", labelCol="_y", weightCol="_w", regParam=reg, maxIter=max_iter,
-            standardization=False, fitIntercept=True,
-        ).fit(rows)
-        return a, b, [float(x) for x in m.coefficients], float(m.intercept)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fitted = list(pool.map(fit, pairs))
-    base.unpersist()
+    n_lab = len(labels)
+    d = len(features)
+    z = [F.col(f).cast("double") for f in features] + [F.lit(1.0)]
+    lab_idx = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(label)).cast("int") - 1
+    rows = train.where(F.col(weight) > 0).select(
+        *[e.alias(f"_z{i}") for i, e in enumerate(z)], lab_idx.alias("_li"), F.col(weight).cast("double").alias("_w")
+    )
+    rows = rows.where(F.greatest(*[F.col(f"_z{i}").isNull().cast("int") for i in range(d)]) == 0)
+    # Each row belongs to the n_lab - 1 pairs of its class: pair id a * n_lab + b, a < b.
+    other = F.explode(F.sequence(F.lit(0), F.lit(n_lab - 1))).alias("_o")
+    paired = rows.select("*", other).where(F.col("_o") != F.col("_li"))
+    paired = paired.select(
+        *[f"_z{i}" for i in range(d + 1)], "_w",
+        (F.least("_li", "_o") * n_lab + F.greatest("_li", "_o")).alias("_p"),
+        F.when(F.col("_li") > F.col("_o"), 1.0).otherwise(-1.0).alias("_y"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = [(i, j) for i in range(n_lab) for j in range(i + 1, n_lab)]
+    m = d + 1
+    theta = {a * n_lab + b: np.zeros(m) for a, b in pairs}
+    reg = np.eye(m)
+    reg[d, d] = 1e-9  # the intercept is not penalised; a tiny ridge keeps the system solvable
+    steps = [0.5**k for k in range(12)]
+
+    spark = train.sparkSession
+
+    def with_params(**vectors):
+        """Join each row with its pair's vectors; the table holds one row per
+        class pair, so its broadcast is bounded by the square of the labels."""
+        schema = ", ".join(["_p int"] + [f"{n}{i} double" for n in vectors for i in range(m)])
+        table = [(p, *[float(v) for n in vectors for v in vectors[n][p]]) for p in theta]
+        return paired.join(F.broadcast(spark.createDataFrame(table, schema)), "_p")
+
+    def dot(prefix):
+        return sum(F.col(f"{prefix}{i}") * F.col(f"_z{i}") for i in range(m))
+
+    for _ in range(max_iter):
+        active = with_params(_a=theta).where(F.col("_y") * dot("_a") < 1.0)
+        sums = [F.sum(F.col("_w") * F.col(f"_z{i}") * F.col(f"_z{j}")).alias(f"_s{i}_{j}") for i in range(m) for j in range(i, m)]
+        sums += [F.sum(F.col("_w") * F.col("_y") * F.col(f"_z{i}")).alias(f"_t{i}") for i in range(m)]
+        got = {r["_p"]: r for r in active.groupBy("_p").agg(*sums).collect()}
+        direction = {}
+        for p in theta:
+            s_mat = np.zeros((m, m))
+            t_vec = np.zeros(m)
+            r = got.get(p)
+            if r is not None:
+                for i in range(m):
+                    t_vec[i] = r[f"_t{i}"] or 0.0
+                    for j in range(i, m):
+                        s_mat[i, j] = s_mat[j, i] = r[f"_s{i}_{j}"] or 0.0
+            direction[p] = np.linalg.solve(reg + 2.0 * c * s_mat, 2.0 * c * t_vec) - theta[p]
+        # Step length: the objective along each pair's Newton direction at halving steps, in one pass.
+        along = with_params(_a=theta, _d=direction).select(
+            "_p", "_w", (F.col("_y") * dot("_a")).alias("_m0"), (F.col("_y") * dot("_d")).alias("_md")
+        )
+        losses = [
+            F.sum(F.col("_w") * F.pow(F.greatest(F.lit(0.0), 1.0 - F.col("_m0") - st * F.col("_md")), 2)).alias(f"_l{k}")
+            for k, st in enumerate(steps)
+        ]
+        loss = {r["_p"]: r for r in along.groupBy("_p").agg(*losses).collect()}
+        change = 0.0
+        for p in theta:
+            r = loss.get(p)
+            best, best_f = 0.0, None
+            for k, st in enumerate(steps):
+                cand = theta[p] + st * direction[p]
+                f = 0.5 * float(cand @ reg @ cand) + c * ((r[f"_l{k}"] or 0.0) if r is not None else 0.0)
+                if best_f is None or f < best_f:
+                    best, best_f = st, f
+            new = theta[p] + best * direction[p]
+            change = max(change, float(np.max(np.abs(new - theta[p]))) / (1.0 + float(np.max(np.abs(new)))))
+            theta[p] = new
+        if change < 1e-7:
+            break
+    paired.unpersist()
     feats = [F.col(f).cast("double") for f in features]
     votes = []
-    for a, b, coef, icpt in fitted:
-        margin = sum(w * x for w, x in zip(coef, feats)) + icpt
-        votes.append(F.when(margin > 0, F.lit(b)).otherwise(F.lit(a)))
+    for a, b in pairs:
+        t = theta[a * n_lab + b]
+        score = sum(float(t[i]) * feats[i] for i in range(d)) + float(t[d])
+        votes.append(F.when(score > 0, F.lit(labels[b])).otherwise(F.lit(labels[a])))
     # Vote counts per label, then the label with most votes (smallest on a tie).
     tally = F.array(*[
         F.struct(

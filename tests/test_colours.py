@@ -75,7 +75,7 @@ def test_knn_matches_brute_force(spark, sf001):
     assert agree > 0.97
 
 
-@pytest.mark.parametrize("query", [colours.colour_naive_bayes, colours.colour_knn_classify])
+@pytest.mark.parametrize("query", [colours.colour_naive_bayes, colours.colour_knn_classify, colours.colour_linear_svm])
 def test_classifier_quality(spark, sf001, query):
     out = query(spark, sf001).toPandas()
     labels = set(sql_frame(sf001, "SELECT DISTINCT Label FROM colour_samples").Label)
