@@ -95,3 +95,22 @@ def group_max_rows(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     maxima = df.groupBy(*keys).agg(F.max(value).alias("_ts_max"))
     cond = [df[k].eqNullSafe(maxima[k]) for k in keys] + [df[value] == maxima["_ts_max"]]
     return df.join(maxima, cond, "left_semi")
+
+
+def positions_within(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], pos_col: str = "pos", partitions: int | None = None
+) -> DataFrame:
+    """Add each row's zero-based position inside its ``keys`` group in ``order``.
+
+    A window partitioned by the keys would give a group holding a third of all
+    rows to one task. Instead the rows get a global rank over (keys, order),
+    which is range-partitioned, and each group's first rank is subtracted; the
+    table of first ranks holds one row per group.
+    """
+    ranked = global_rank(df, [*[F.col(k) for k in keys], *order], "_ts_grank", partitions)
+    first = ranked.groupBy(*keys).agg(F.min("_ts_grank").alias("_ts_first"))
+    first = first.select(*[F.col(k).alias(f"_ts_key{i}") for i, k in enumerate(keys)], "_ts_first")
+    cond = [F.col(k).eqNullSafe(F.col(f"_ts_key{i}")) for i, k in enumerate(keys)]
+    return ranked.join(first, cond).select(
+        *df.columns, (F.col("_ts_grank") - F.col("_ts_first")).alias(pos_col)
+    )
