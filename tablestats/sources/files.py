@@ -105,3 +105,25 @@ def write_jsonl(df: DataFrame, path: str, compression: str | None = None) -> Non
     if compression:
         w = w.option("compression", compression)
     w.json(path)
+
+
+# GPX documents: tracks, their segments, and the points' lat / lon attributes.
+GPX_SCHEMA = "trk array<struct<trkseg: array<struct<trkpt: array<struct<_lat: double, _lon: double>>>>>>"
+
+
+def read_tracks(spark: SparkSession, path: str) -> DataFrame:
+    """(track_id, seq, lat, lon) from a folder of GPX files named '<track_id>.gpx'.
+
+    Each document is one record of the XML source; its points are flattened
+    over tracks and segments and numbered from 0 in document order. Child
+    elements of a point (elevation, time) are not parsed.
+    """
+    docs = spark.read.format("xml").option("rowTag", "gpx").schema(GPX_SCHEMA).load(path)
+    points = F.flatten(F.flatten(F.transform("trk", lambda t: F.transform(t["trkseg"], lambda s: s["trkpt"]))))
+    named = docs.select(
+        F.regexp_extract(F.col("_metadata.file_name"), r"^(\d+)", 1).cast("bigint").alias("track_id"),
+        points.alias("_pts"),
+    )
+    return named.select("track_id", F.posexplode("_pts").alias("seq", "_pt")).select(
+        "track_id", F.col("seq").cast("int").alias("seq"), F.col("_pt._lat").alias("lat"), F.col("_pt._lon").alias("lon")
+    )
