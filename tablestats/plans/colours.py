@@ -4,6 +4,8 @@ compared on one held-out split."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -95,14 +97,19 @@ def colour_models(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, which equals the accuracy over all test rows.
     """
     train, tst = _prepared(spark, data_dir)
-    runs = [
-        ("bayes_rgb", models.naive_bayes(train, tst, RGB, "Label")),
-        ("bayes_lab", models.naive_bayes(train, tst, LAB, "Label")),
-        ("knn_rgb", models.knn_classify(train, tst, RGB, "Label", 8)),
-        ("knn_lab", models.knn_classify(train, tst, LAB, "Label", 10)),
-        ("svm_rgb", models.linear_svm(train, tst, RGB, "Label", 1000.0)),
-        ("svm_lab", models.linear_svm(train, tst, LAB, "Label", 10.0)),
+    specs = [
+        ("bayes_rgb", lambda: models.naive_bayes(train, tst, RGB, "Label")),
+        ("bayes_lab", lambda: models.naive_bayes(train, tst, LAB, "Label")),
+        ("knn_rgb", lambda: models.knn_classify(train, tst, RGB, "Label", 8)),
+        ("knn_lab", lambda: models.knn_classify(train, tst, LAB, "Label", 10)),
+        ("svm_rgb", lambda: models.linear_svm(train, tst, RGB, "Label", 1000.0)),
+        ("svm_lab", lambda: models.linear_svm(train, tst, LAB, "Label", 10.0)),
     ]
+    # The fits are independent Spark jobs; submitting them from several driver
+    # threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        fitted = list(pool.map(lambda spec: spec[1](), specs))
+    runs = [(name, pred) for (name, _), pred in zip(specs, fitted)]
     parts = []
     for name, pred in runs:
         hit = (F.col("predicted") == F.col("Label")).cast("double") * F.col("weight")
