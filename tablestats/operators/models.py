@@ -230,7 +230,7 @@ def linear_svm(
     theta = {a * n_lab + b: np.zeros(m) for a, b in pairs}
     reg = np.eye(m)
     reg[d, d] = 1e-9  # the intercept is not penalised; a tiny ridge keeps the system solvable
-    steps = [0.5**k for k in range(12)]
+    steps = [0.5**k for k in range(10)]
 
     spark = train.sparkSession
 
@@ -244,43 +244,50 @@ def linear_svm(
     def dot(prefix):
         return sum(F.col(f"{prefix}{i}") * F.col(f"_z{i}") for i in range(m))
 
-    for _ in range(max_iter):
-        active = with_params(_a=theta).where(F.col("_y") * dot("_a") < 1.0)
-        sums = [F.sum(F.col("_w") * F.col(f"_z{i}") * F.col(f"_z{j}")).alias(f"_s{i}_{j}") for i in range(m) for j in range(i, m)]
-        sums += [F.sum(F.col("_w") * F.col("_y") * F.col(f"_z{i}")).alias(f"_t{i}") for i in range(m)]
-        got = {r["_p"]: r for r in active.groupBy("_p").agg(*sums).collect()}
-        direction = {}
-        for p in theta:
-            s_mat = np.zeros((m, m))
-            t_vec = np.zeros(m)
-            r = got.get(p)
-            if r is not None:
-                for i in range(m):
-                    t_vec[i] = r[f"_t{i}"] or 0.0
-                    for j in range(i, m):
-                        s_mat[i, j] = s_mat[j, i] = r[f"_s{i}_{j}"] or 0.0
-            direction[p] = np.linalg.solve(reg + 2.0 * c * s_mat, 2.0 * c * t_vec) - theta[p]
-        # Step length: the objective along each pair's Newton direction at halving steps, in one pass.
+    def solve(r, k):
+        s_mat = np.zeros((m, m))
+        t_vec = np.zeros(m)
+        if r is not None:
+            for i in range(m):
+                t_vec[i] = r[f"_t{k}_{i}"] or 0.0
+                for j in range(i, m):
+                    s_mat[i, j] = s_mat[j, i] = r[f"_s{k}_{i}_{j}"] or 0.0
+        return np.linalg.solve(reg + 2.0 * c * s_mat, 2.0 * c * t_vec)
+
+    # Each iteration is one pass: for every candidate step along the current
+    # direction it sums the objective and the Newton system of the rows inside
+    # the margin there; the best step is taken and its system gives the next
+    # direction. The first pass, with no direction yet, is plain least squares.
+    direction = {p: np.zeros(m) for p in theta}
+    for it in range(max_iter + 1):
         along = with_params(_a=theta, _d=direction).select(
-            "_p", "_w", (F.col("_y") * dot("_a")).alias("_m0"), (F.col("_y") * dot("_d")).alias("_md")
+            "_p", "_w", "_y", *[f"_z{i}" for i in range(m)],
+            (F.col("_y") * dot("_a")).alias("_m0"), (F.col("_y") * dot("_d")).alias("_md"),
         )
-        losses = [
-            F.sum(F.col("_w") * F.pow(F.greatest(F.lit(0.0), 1.0 - F.col("_m0") - st * F.col("_md")), 2)).alias(f"_l{k}")
-            for k, st in enumerate(steps)
-        ]
-        loss = {r["_p"]: r for r in along.groupBy("_p").agg(*losses).collect()}
+        grid = steps if it > 0 else [1.0]
+        aggs = []
+        for k, st in enumerate(grid):
+            gap = 1.0 - F.col("_m0") - st * F.col("_md")
+            inside = gap > 0
+            aggs.append(F.sum(F.when(inside, F.col("_w") * gap * gap)).alias(f"_l{k}"))
+            aggs += [
+                F.sum(F.when(inside, F.col("_w") * F.col(f"_z{i}") * F.col(f"_z{j}"))).alias(f"_s{k}_{i}_{j}")
+                for i in range(m) for j in range(i, m)
+            ]
+            aggs += [F.sum(F.when(inside, F.col("_w") * F.col("_y") * F.col(f"_z{i}"))).alias(f"_t{k}_{i}") for i in range(m)]
+        got = {r["_p"]: r for r in along.groupBy("_p").agg(*aggs).collect()}
         change = 0.0
         for p in theta:
-            r = loss.get(p)
-            best, best_f = 0.0, None
-            for k, st in enumerate(steps):
+            r = got.get(p)
+            best, best_f = 0, None
+            for k, st in enumerate(grid):
                 cand = theta[p] + st * direction[p]
                 f = 0.5 * float(cand @ reg @ cand) + c * ((r[f"_l{k}"] or 0.0) if r is not None else 0.0)
                 if best_f is None or f < best_f:
-                    best, best_f = st, f
-            new = theta[p] + best * direction[p]
-            change = max(change, float(np.max(np.abs(new - theta[p]))) / (1.0 + float(np.max(np.abs(new)))))
-            theta[p] = new
+                    best, best_f = k, f
+            theta[p] = theta[p] + grid[best] * direction[p]
+            direction[p] = solve(r, best) - theta[p]
+            change = max(change, float(np.max(np.abs(direction[p]))) / (1.0 + float(np.max(np.abs(theta[p])))))
         if change < 1e-7:
             break
     paired.unpersist()

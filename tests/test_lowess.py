@@ -82,3 +82,12 @@ def test_sensor_lowess_matches_definition(spark, sf001):
         exp = part.assign(exp=_brute(x, part.temperature.to_numpy(), 0.05))
         mine = got[got.host == host].merge(exp, on=["host", "timestamp", "temperature"])
         assert np.allclose(mine.lowess_temperature, mine.exp, rtol=1e-7, atol=1e-7)
+
+
+def test_side_by_side_keeps_every_reading(spark, sf001):
+    got = sensors.sensor_smoothing_side_by_side(spark, sf001).toPandas()
+    raw = sql_frame(sf001, """SELECT DISTINCT host, timestamp, temperature, CASE WHEN isnan(cpu_percent) THEN NULL ELSE cpu_percent END AS c
+        FROM sensor_readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)""")
+    assert len(got) == len(raw)
+    assert got.lowess_temperature.notna().all()
+    assert (got.kalman_temperature.notna() == got.cpu_percent.notna()).all()
