@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 _PART = "_ts_part"
 _LOCAL = "_ts_local"
@@ -24,11 +25,30 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and pin its partitions.
+
+    With a checkpoint folder on the session the rows are written there (a
+    reliable checkpoint, which also survives the loss of an executor);
+    otherwise they are cached.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
+
+
 def _range_sorted(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, with their partition id.
+
+    Spark samples the range bounds afresh each time the exchange runs, so the
+    per-partition totals and the rows must come from one computation: the
+    sorted rows are materialised before they are numbered.
+    """
     n = _partitions(df, partitions)
-    return df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
-        _PART, F.spark_partition_id()
-    )
+    ranged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    return ranged.withColumn(_PART, F.spark_partition_id())
 
 
 def _offsets(per_part: DataFrame, value: str) -> DataFrame:
