@@ -72,7 +72,9 @@ def test_lowess_reproduces_a_line(spark):
     assert np.allclose(got.fit, 3.0 * got.x - 2.0)
 
 
-def test_sensor_lowess_matches_definition(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "sf01"])
+def test_sensor_lowess_matches_definition(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     got = sensors.sensor_lowess(spark, sf001).toPandas()
     raw = sql_frame(sf001, """SELECT DISTINCT host, timestamp, temperature FROM sensor_readings
         WHERE temperature IS NOT NULL AND NOT isnan(temperature)""")

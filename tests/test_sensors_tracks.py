@@ -108,7 +108,9 @@ def test_forecast_error_histogram_counts(spark, sf001):
     assert np.allclose(got.upper.to_numpy()[:-1], got.lower.to_numpy()[1:])
 
 
-def test_track_length_matches_sql(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "sf01"])
+def test_track_length_matches_sql(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     assert_same_rows(tracks.track_length(spark, sf001), sql_frame(sf001, tracks.TRACK_LENGTH_SQL))
 
 
@@ -116,7 +118,9 @@ def test_track_length_on_odd_rows(spark, odd):
     assert_same_rows(tracks.track_length(spark, odd), sql_frame(odd, tracks.TRACK_LENGTH_SQL))
 
 
-def test_sensor_smooth_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "sf01"])
+def test_sensor_smooth_matches_brute_force(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     got = sensors.sensor_kalman_smooth(spark, sf001).toPandas()
     raw = sql_frame(sf001, """SELECT DISTINCT host, timestamp, temperature, cpu_percent FROM sensor_readings
         WHERE temperature IS NOT NULL AND cpu_percent IS NOT NULL AND NOT isnan(temperature) AND NOT isnan(cpu_percent)""")
