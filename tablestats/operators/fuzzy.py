@@ -106,24 +106,25 @@ def fuzzy_match(
         best = raw.mapInPandas(_match_partition(lambda: shipped.value, cutoff), schema)
         return best.where(F.col("match").isNotNull())
 
-    # Chunked vocabulary: strings are spread over chunks by hash, about ``broadcast_limit`` each.
-    chunks = (n_vocab + broadcast_limit - 1) // broadcast_limit
-    numbered = vocab.withColumn("_chunk", F.pmod(F.xxhash64("w"), F.lit(chunks)))
-    grouped = numbered.groupBy("_chunk").agg(F.collect_list("w").alias("_words"))
+    # Large vocabulary: both sides are cut by hash into blocks of about
+    # ``broadcast_limit`` strings, and every (raw block, vocabulary block) pair
+    # becomes one row, so a task holds one block of each and the shuffle moves
+    # each string once per block of the other side.
+    v_blocks = (n_vocab + broadcast_limit - 1) // broadcast_limit
+    r_blocks = max(1, (raw.count() + broadcast_limit - 1) // broadcast_limit)
+    vb = vocab.groupBy(F.pmod(F.xxhash64("w"), F.lit(v_blocks)).alias("_vb")).agg(F.collect_list("w").alias("_words"))
+    rb = raw.groupBy(F.pmod(F.xxhash64("raw"), F.lit(r_blocks)).alias("_rb")).agg(F.collect_list("raw").alias("_raws"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(v_blocks - 1).cast("long"))).alias("_vb")
+    pairs = rb.select("_raws", every).join(vb, "_vb").repartition(r_blocks * v_blocks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache: dict[int, _Vocabulary] = {}
         for batch in batches:
             rows = []
-            for s, k, ws in zip(batch["raw"], batch["_chunk"], batch["_words"]):
-                if k not in cache:
-                    cache.clear()
-                    cache[k] = _Vocabulary(list(ws))
-                rows.append((s,) + cache[k].best(s, cutoff))
+            for raws, ws in zip(batch["_raws"], batch["_words"]):
+                vocab_block = _Vocabulary(list(ws))
+                rows.extend((s,) + vocab_block.best(s, cutoff) for s in raws)
             yield pd.DataFrame(rows, columns=["raw", "match", "score"]).astype({"score": "float64"})
 
-    tagged = raw.select("raw", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("_chunk"))
-    with_words = tagged.join(grouped, "_chunk").repartition("_chunk").sortWithinPartitions("_chunk")
-    per_chunk = with_words.mapInPandas(run, schema).where(F.col("match").isNotNull())
+    per_chunk = pairs.mapInPandas(run, schema).where(F.col("match").isNotNull())
     best = per_chunk.groupBy("raw").agg(F.max(F.struct("score", "match")).alias("_b"))
     return best.select("raw", F.col("_b.match").alias("match"), F.col("_b.score").alias("score"))
