@@ -116,9 +116,9 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     """Equal-width histogram over [min, max] with every bin present.
 
     Bin i covers [lower, upper); the last also holds the maximum; constant data
-    uses [min - 0.5, max + 0.5]. Minimum and maximum enter the plan as scalar
-    subqueries, so no row reaches the Spark driver. Bins are laid out from the
-    one-row range with ``sequence``, and the counts are a left join on bin.
+    uses [min - 0.5, max + 0.5]. Minimum and maximum come from one aggregate
+    row; bins are laid out from that range with ``sequence``, and the counts
+    (a hash aggregate on bin) are a left join on bin.
     """
     vals = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     rng = vals.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).select(

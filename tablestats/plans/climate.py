@@ -60,7 +60,7 @@ def standardize(train: DataFrame, others: list[DataFrame], cols: list[str]) -> t
     return scaled(train), [scaled(o) for o in others]
 
 
-def classify_station_years(climate: DataFrame, reg: float = 0.01) -> DataFrame:
+def classify_station_years(climate: DataFrame, reg: float = 0.1, rows_per_partition: int = 200_000) -> DataFrame:
     """(station, year, predicted) for the scored year, from a multinomial
     logistic regression trained on the earlier years (label = station)."""
     feats = FEATURES + ["year"]
@@ -70,7 +70,11 @@ def classify_station_years(climate: DataFrame, reg: float = 0.01) -> DataFrame:
     train, (scored,) = standardize(train, [scored], feats)
     asm = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(feats))], outputCol="_x")
     indexer = StringIndexer(inputCol="station", outputCol="_y").fit(train)
-    rows = asm.transform(indexer.transform(train)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = asm.transform(indexer.transform(train)).select("_x", "_y").persist(StorageLevel.MEMORY_AND_DISK)
+    # Station-years are an aggregate (stations x years); each optimiser step is
+    # one pass over them, so the partitions are sized to the rows, not the input.
+    parts = max(1, -(-rows.count() // rows_per_partition))
+    rows = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     model = LogisticRegression(
         featuresCol="_x", labelCol="_y", family="multinomial", regParam=reg, elasticNetParam=0.0,
         standardization=False, maxIter=200,
