@@ -175,3 +175,34 @@ def arg_min(df: DataFrame, key: str, value: str) -> DataFrame:
         .where(F.col("_b").isNotNull())
         .select(F.col("_b.k").alias(key), F.col("_b.v").alias(value))
     )
+
+
+def pivot_wide(df: DataFrame, key: str, column: str, value: str, how: str = "sum") -> DataFrame:
+    """One row per ``key`` and one column per value of ``column`` (sorted), holding
+    the ``how`` ('sum' or 'count') of ``value``; a cell with no rows is null.
+
+    The column values are found first (a distinct over one column, as many as
+    there are output columns) and handed to ``pivot``, so the pivot itself is a
+    single hash aggregate.
+    """
+    names = sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
+    agg = F.sum(value) if how == "sum" else F.count(value)
+    wide = df.groupBy(key).pivot(column, names).agg(agg)
+    if how == "count":
+        wide = wide.select(key, *[F.when(F.col(f"`{n}`") > 0, F.col(f"`{n}`")).alias(n) for n in names])
+    return wide.orderBy(key)
+
+
+def margin_totals(wide: DataFrame, key: str, axis: str = "rows") -> DataFrame:
+    """Totals of a wide table: per row (``key``, total) or per column (column, total).
+
+    Row totals add the cells of each row in one projection; column totals
+    unpivot the cells and sum them per column, a hash aggregate.
+    """
+    cells = [c for c in wide.columns if c != key]
+    if axis == "rows":
+        total = F.aggregate(F.array(*[F.col(f"`{c}`").cast("double") for c in cells]), F.lit(0.0),
+                            lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+        return wide.select(key, total.alias("total"))
+    long = wide.unpivot(key, cells, "column", "cell")
+    return long.groupBy("column").agg(F.sum("cell").alias("total")).orderBy("column")

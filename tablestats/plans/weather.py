@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import compact_date, year_month
 from ..operators import stats, summaries
 from ..operators.joins import nearest_join
-from ..sources.files import write_jsonl
+from ..sources.files import write_csv, write_jsonl
 from ..tables import load
 
 MISSING = -9999
@@ -53,6 +53,20 @@ GROUP BY ALL
 """
 
 
+def precip_monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station x 'yyyy-MM' table of valid precipitation totals, both axes sorted;
+    a month without observations is null."""
+    return summaries.pivot_wide(_monthly(load(spark, data_dir, "weather_obs")), "station", "month", "value", "sum")
+
+
+def write_precipitation_report(obs: DataFrame, out: str) -> None:
+    """Write the wide monthly totals and counts as CSV with a header under ``out``
+    ('totals' and 'counts'), ordered by station."""
+    monthly = _monthly(obs)
+    for name, how in (("totals", "sum"), ("counts", "count")):
+        write_csv(summaries.pivot_wide(monthly, "station", "month", "value", how), f"{out.rstrip('/')}/{name}", header=True)
+
+
 def driest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station with the lowest precipitation total; the smallest id wins a tie."""
     totals = (

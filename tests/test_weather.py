@@ -24,3 +24,19 @@ CASES = [
 def test_weather_matches_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(query(spark, data_dir), sql_frame(data_dir, sql))
+
+
+def test_monthly_pivot_matches_long_totals(spark, sf001):
+    from tablestats.operators.summaries import margin_totals
+
+    wide = weather.precip_monthly_pivot(spark, sf001)
+    long = sql_frame(sf001, weather.PRECIP_MONTHLY_TOTALS_SQL)
+    got = wide.toPandas().set_index("station")
+    assert list(got.columns) == sorted(long.month.unique())
+    assert list(got.index) == sorted(got.index)
+    exp = long.pivot_table(index="station", columns="month", values="total", aggfunc="sum").reindex(index=got.index, columns=got.columns)
+    assert ((got.isna() & exp.isna()) | (got == exp)).all().all()
+    rows = margin_totals(wide, "station", "rows").toPandas().set_index("station")
+    assert (rows.total.round(6) == long.groupby("station").total.sum().reindex(rows.index).astype(float)).all()
+    cols = margin_totals(wide, "station", "columns").toPandas().set_index("column")
+    assert (cols.total == long.groupby("month").total.sum().reindex(cols.index)).all()
