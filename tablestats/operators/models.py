@@ -232,26 +232,52 @@ def linear_svm(
     reg[d, d] = 1e-9  # the intercept is not penalised; a tiny ridge keeps the system solvable
     steps = [0.5**k for k in range(10)]
 
-    spark = train.sparkSession
-
-    def with_params(**vectors):
-        """Join each row with its pair's vectors; the table holds one row per
-        class pair, so its broadcast is bounded by the square of the labels."""
-        schema = ", ".join(["_p int"] + [f"{n}{i} double" for n in vectors for i in range(m)])
-        table = [(p, *[float(v) for n in vectors for v in vectors[n][p]]) for p in theta]
-        return paired.join(F.broadcast(spark.createDataFrame(table, schema)), "_p")
-
-    def dot(prefix):
-        return sum(F.col(f"{prefix}{i}") * F.col(f"_z{i}") for i in range(m))
-
-    def solve(r, k):
+    n_stats = 1 + m * (m + 1) // 2 + m
+    stat_cols = [f"_c{j}" for j in range(n_stats)]
+    upper = [(i, j) for i in range(m) for j in range(i, m)]
+
+    def partial_sums(theta_arr: np.ndarray, dir_arr: np.ndarray, grid: list[float]):
+        """Per task: for each pair and candidate step, the objective and the
+        Newton system of the rows inside the margin, as one row of sums."""
+
+        def run(batches):
+            import pandas as pd
+
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                pid = pdf["_p"].to_numpy()
+                z = pdf[[f"_z{i}" for i in range(m)]].to_numpy(dtype=float)
+                w = pdf["_w"].to_numpy(dtype=float)
+                y = pdf["_y"].to_numpy(dtype=float)
+                m0 = y * np.einsum("ij,ij->i", theta_arr[pid], z)
+                md = y * np.einsum("ij,ij->i", dir_arr[pid], z)
+                feats = np.column_stack([z[:, i] * z[:, j] for i, j in upper] + [y[:, None] * z])
+                uniq, inv = np.unique(pid, return_inverse=True)
+                frames = []
+                for k, st in enumerate(grid):
+                    gap = 1.0 - m0 - st * md
+                    wi = np.where(gap > 0, w, 0.0)
+                    vals = np.column_stack([wi * gap * gap, wi[:, None] * feats])
+                    sums = np.zeros((len(uniq), n_stats))
+                    np.add.at(sums, inv, vals)
+                    f = pd.DataFrame(sums, columns=stat_cols)
+                    f.insert(0, "_k", k)
+                    f.insert(0, "_p", uniq.astype("int64"))
+                    frames.append(f)
+                yield pd.concat(frames, ignore_index=True)
+
+        return run
+
+    out_schema = "_p long, _k int, " + ", ".join(f"{c} double" for c in stat_cols)
+
+    def solve(r):
         s_mat = np.zeros((m, m))
         t_vec = np.zeros(m)
         if r is not None:
-            for i in range(m):
-                t_vec[i] = r[f"_t{k}_{i}"] or 0.0
-                for j in range(i, m):
-                    s_mat[i, j] = s_mat[j, i] = r[f"_s{k}_{i}_{j}"] or 0.0
+            for idx, (i, j) in enumerate(upper):
+                s_mat[i, j] = s_mat[j, i] = r[1 + idx]
+            t_vec[:] = r[1 + len(upper):]
         return np.linalg.solve(reg + 2.0 * c * s_mat, 2.0 * c * t_vec)
 
     # Each iteration is one pass: for every candidate step along the current
@@ -259,34 +285,31 @@ def linear_svm(
     # the margin there; the best step is taken and its system gives the next
     # direction. The first pass, with no direction yet, is plain least squares.
     direction = {p: np.zeros(m) for p in theta}
+    cells = n_lab * n_lab
     for it in range(max_iter + 1):
-        along = with_params(_a=theta, _d=direction).select(
-            "_p", "_w", "_y", *[f"_z{i}" for i in range(m)],
-            (F.col("_y") * dot("_a")).alias("_m0"), (F.col("_y") * dot("_d")).alias("_md"),
-        )
         grid = steps if it > 0 else [1.0]
-        aggs = []
-        for k, st in enumerate(grid):
-            gap = 1.0 - F.col("_m0") - st * F.col("_md")
-            inside = gap > 0
-            aggs.append(F.sum(F.when(inside, F.col("_w") * gap * gap)).alias(f"_l{k}"))
-            aggs += [
-                F.sum(F.when(inside, F.col("_w") * F.col(f"_z{i}") * F.col(f"_z{j}"))).alias(f"_s{k}_{i}_{j}")
-                for i in range(m) for j in range(i, m)
-            ]
-            aggs += [F.sum(F.when(inside, F.col("_w") * F.col("_y") * F.col(f"_z{i}"))).alias(f"_t{k}_{i}") for i in range(m)]
-        got = {r["_p"]: r for r in along.groupBy("_p").agg(*aggs).collect()}
+        theta_arr = np.zeros((cells, m))
+        dir_arr = np.zeros((cells, m))
+        for p in theta:
+            theta_arr[p] = theta[p]
+            dir_arr[p] = direction[p]
+        partial = paired.mapInPandas(partial_sums(theta_arr, dir_arr, grid), out_schema)
+        totals = partial.groupBy("_p", "_k").agg(*[F.sum(c).alias(c) for c in stat_cols]).collect()
+        got: dict[int, dict[int, list[float]]] = {}
+        for r in totals:
+            got.setdefault(r["_p"], {})[r["_k"]] = [r[c] for c in stat_cols]
         change = 0.0
         for p in theta:
-            r = got.get(p)
+            per_step = got.get(p, {})
             best, best_f = 0, None
             for k, st in enumerate(grid):
                 cand = theta[p] + st * direction[p]
-                f = 0.5 * float(cand @ reg @ cand) + c * ((r[f"_l{k}"] or 0.0) if r is not None else 0.0)
+                loss = per_step[k][0] if k in per_step else 0.0
+                f = 0.5 * float(cand @ reg @ cand) + c * loss
                 if best_f is None or f < best_f:
                     best, best_f = k, f
             theta[p] = theta[p] + grid[best] * direction[p]
-            direction[p] = solve(r, best) - theta[p]
+            direction[p] = solve(per_step.get(best)) - theta[p]
             change = max(change, float(np.max(np.abs(direction[p]))) / (1.0 + float(np.max(np.abs(theta[p])))))
         if change < 1e-7:
             break
