@@ -19,12 +19,6 @@ _PART = "_ts_part"
 _LOCAL = "_ts_local"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and pin its partitions.
 
@@ -46,8 +40,10 @@ def _range_sorted(df: DataFrame, order: Sequence[Column], partitions: int | None
     per-partition totals and the rows must come from one computation: the
     sorted rows are materialised before they are numbered.
     """
-    n = _partitions(df, partitions)
-    ranged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    # Without an explicit count the range exchange uses the session's shuffle
+    # partitions, which adaptive execution may merge when they are small.
+    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = materialize(spread.sortWithinPartitions(*order))
     return ranged.withColumn(_PART, F.spark_partition_id())
 
 
