@@ -60,7 +60,9 @@ def standardize(train: DataFrame, others: list[DataFrame], cols: list[str]) -> t
     return scaled(train), [scaled(o) for o in others]
 
 
-def classify_station_years(climate: DataFrame, reg: float = 0.1, rows_per_partition: int = 200_000) -> DataFrame:
+def classify_station_years(
+    climate: DataFrame, reg: float = 0.1, rows_per_partition: int = 200_000, max_iter: int = 100
+) -> DataFrame:
     """(station, year, predicted) for the scored year, from a multinomial
     logistic regression trained on the earlier years (label = station)."""
     feats = FEATURES + ["year"]
@@ -77,7 +79,7 @@ def classify_station_years(climate: DataFrame, reg: float = 0.1, rows_per_partit
     rows = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     model = LogisticRegression(
         featuresCol="_x", labelCol="_y", family="multinomial", regParam=reg, elasticNetParam=0.0,
-        standardization=False, maxIter=200,
+        standardization=False, maxIter=max_iter,
     ).fit(rows)
     pred = model.transform(asm.transform(scored))
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels).transform(pred)
