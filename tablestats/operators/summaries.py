@@ -1,9 +1,10 @@
 """Grouped summaries: moments, exact and approximate quantiles, histograms,
 pooled means, table differences and the arg-min of a total.
 
-All of them are partial/final hash aggregates or windows over *distinct
-values* per group, so a group holding a third of all rows is reduced
-map-side before any shuffle.
+All of them are partial/final hash aggregates, or running counts over the
+distinct values of each group computed in range-partitioned pieces, so a
+group holding a third of all rows is reduced map-side before any shuffle and
+never sorted in one task.
 """
 
 from __future__ import annotations
@@ -34,26 +35,32 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles per group, at position (n - 1) * p from 0.
 
-    Rows are first counted per (group, value), which is skew-safe, and the
-    positions are located by a running count over the sorted distinct values
-    of each group. Memory per task is bounded by spilling windows, not by a
-    group's row count. Nulls are ignored.
+    Rows are first counted per (group, value), which is skew-safe. A running
+    count over (group, value) then runs across the whole table in
+    range-partitioned pieces, so a group holding a third of all rows is spread
+    over many tasks; subtracting each group's starting count gives the
+    positions inside the group. Nulls are ignored.
     """
+    from .ranking import running_sum
+
     names = list(names or [f"q{i}" for i in range(len(probs))])
+    if not by:
+        whole = exact_quantiles(df.withColumn("_q_all", F.lit(0)), value, probs, ["_q_all"], names)
+        return whole.drop("_q_all")
     by = list(by)
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*by, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    w_run = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*by)
-    ranked = counts.select(
-        *by,
-        value,
-        "_c",
-        F.sum("_c").over(w_run).alias("_end"),
-        F.sum("_c").over(w_all).alias("_n"),
+    order = [*[F.col(k).asc_nulls_first() for k in by], F.col(value).asc()]
+    run = running_sum(counts, order, "_c", "_g_end")
+    starts = run.groupBy(*by).agg(F.min(F.col("_g_end") - F.col("_c")).alias("_g0"), F.sum("_c").alias("_n"))
+    starts = starts.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(by)], "_g0", "_n")
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(by)]
+    joined = run.join(starts, cond)
+    ranked = joined.select(
+        *by, value, "_c", "_n", (F.col("_g_end") - F.col("_g0")).alias("_end")
     ).withColumn("_start", F.col("_end") - F.col("_c"))
     aggs = []
     for i, p in enumerate(probs):
