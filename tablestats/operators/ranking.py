@@ -130,3 +130,20 @@ def positions_within(
     return ranked.join(first, cond).select(
         *df.columns, (F.col("_ts_grank") - F.col("_ts_first")).alias(pos_col)
     )
+
+
+def running_sum_within(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, out_col: str
+) -> DataFrame:
+    """Add the inclusive running sum of ``value`` in ``order`` inside each ``keys`` group.
+
+    The sum runs over the whole table in (keys, order) with ``running_sum``, so
+    a hot group is split over range partitions; each group's total before its
+    first row (one row per group) is then subtracted.
+    """
+    keys = list(keys)
+    glob = running_sum(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], value, "_ts_run")
+    starts = glob.groupBy(*keys).agg(F.min(F.col("_ts_run") - F.col(value)).alias("_ts_g0"))
+    starts = starts.select(*[F.col(k).alias(f"_ts_key{i}") for i, k in enumerate(keys)], "_ts_g0")
+    cond = [F.col(k).eqNullSafe(F.col(f"_ts_key{i}")) for i, k in enumerate(keys)]
+    return glob.join(starts, cond).select(*df.columns, (F.col("_ts_run") - F.col("_ts_g0")).alias(out_col))

@@ -11,11 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import distributions as dist
-from .ranking import running_sum
+from .ranking import running_sum, running_sum_within
 from .summaries import exact_quantiles
 
 
@@ -142,8 +142,7 @@ def mann_whitney(df: DataFrame, value: str, group: str, first, second, by: Seque
         F.count(F.when(F.col(group) == F.lit(second), F.lit(1))).alias("_b"),
     ).withColumn("_t", F.col("_a") + F.col("_b"))
     if by:
-        w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        ranked = counts.withColumn("_end", F.sum("_t").over(w))
+        ranked = running_sum_within(counts, keys, [F.col(value)], "_t", "_end")
     else:
         ranked = running_sum(counts, [F.col(value)], "_t", "_end")
     midrank = F.col("_end") - F.col("_t") + (F.col("_t") + 1) / 2.0

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .ranking import running_sum_within
+
 
 def pearson_r(x, y) -> Column:
     """Pearson correlation; null when undefined (under two points, a constant side).
@@ -41,8 +43,6 @@ def exact_quantiles(
     over many tasks; subtracting each group's starting count gives the
     positions inside the group. Nulls are ignored.
     """
-    from .ranking import running_sum
-
     names = list(names or [f"q{i}" for i in range(len(probs))])
     if not by:
         whole = exact_quantiles(df.withColumn("_q_all", F.lit(0)), value, probs, ["_q_all"], names)
@@ -53,14 +53,12 @@ def exact_quantiles(
         .groupBy(*by, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    order = [*[F.col(k).asc_nulls_first() for k in by], F.col(value).asc()]
-    run = running_sum(counts, order, "_c", "_g_end")
-    starts = run.groupBy(*by).agg(F.min(F.col("_g_end") - F.col("_c")).alias("_g0"), F.sum("_c").alias("_n"))
-    starts = starts.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(by)], "_g0", "_n")
+    run = running_sum_within(counts, by, [F.col(value).asc()], "_c", "_end")
+    totals = run.groupBy(*by).agg(F.sum("_c").alias("_n"))
+    totals = totals.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(by)], "_n")
     cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(by)]
-    joined = run.join(starts, cond)
-    ranked = joined.select(
-        *by, value, "_c", "_n", (F.col("_g_end") - F.col("_g0")).alias("_end")
+    ranked = run.join(totals, cond).select(
+        *by, value, "_c", "_n", "_end"
     ).withColumn("_start", F.col("_end") - F.col("_c"))
     aggs = []
     for i, p in enumerate(probs):

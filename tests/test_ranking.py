@@ -36,3 +36,16 @@ def test_positions_within_each_group(spark):
     df = _spread(spark, rows, "g string, t int")
     got = positions_within(df, ["g"], [F.col("t")], "pos", partitions=8).toPandas()
     assert (got.pos == got.t).all()
+
+
+def test_running_sum_within_groups(spark):
+    from tablestats.operators.ranking import running_sum_within
+
+    # One group holds most rows; a null group key forms its own group.
+    rows = [("hot", i, i % 5) for i in range(9000)] + [(None, i, 2) for i in range(50)] + [("b", i, 1) for i in range(30)]
+    df = _spread(spark, rows, "g string, t int, v int")
+    got = running_sum_within(df, ["g"], [F.col("t")], "v", "s").toPandas()
+    exp = pd.DataFrame(rows, columns=["g", "t", "v"]).sort_values(["t"])
+    exp["s"] = exp.groupby(exp.g.fillna("<null>")).v.cumsum()
+    merged = got.fillna({"g": "<null>"}).merge(exp.fillna({"g": "<null>"}), on=["g", "t", "v"])
+    assert len(merged) == len(rows) and (merged.s_x == merged.s_y).all()
