@@ -5,7 +5,9 @@ folder, named by the batch id, from the previous version and the batch's
 changed rows. A batch that is replayed after a failure rewrites the same
 folder from the same inputs, so a restart neither loses nor double-counts
 rows; readers see the newest version that finished writing (it has Spark's
-_SUCCESS marker).
+_SUCCESS marker). Versions that this table object wrote itself are deleted
+once two newer ones exist, so a long-running stream keeps two copies of its
+result; versions from earlier runs are left alone.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self._written: list[int] = []
 
     def _fs(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
@@ -60,3 +63,15 @@ class VersionedTable:
         kept = cur.join(changed, cond, "left_anti")
         new = kept.unionByName(rows.select(*[f.name for f in self.schema.fields]))
         new.write.mode("overwrite").parquet(f"{self.path}/{_PREFIX}{batch_id:012d}")
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        self._prune(spark)
+
+    def _prune(self, spark: SparkSession) -> None:
+        """Delete this object's own versions older than the newest two."""
+        keep = sorted(self._written)[-2:]
+        fs, jvm = self._fs(spark)
+        for v in sorted(self._written):
+            if v < keep[0]:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_PREFIX}{v:012d}"), True)
+                self._written.remove(v)
