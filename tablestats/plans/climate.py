@@ -89,3 +89,8 @@ def classify_station_years(
 def station_climate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station of each 2019 station-year, predicted from its monthly climate."""
     return classify_station_years(station_year_climate(load(spark, data_dir, "weather_obs")))
+
+
+def station_year_climate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 60 monthly mean features of every station and year."""
+    return station_year_climate(load(spark, data_dir, "weather_obs"))

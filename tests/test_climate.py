@@ -28,3 +28,11 @@ def test_accuracy_floor(spark, sf001):
     seen = out[out.station.isin(set(train.station))]
     top_share = train.station.value_counts(normalize=True).iloc[0]
     assert len(seen) > 0 and (seen.predicted == seen.station).mean() >= 2 * top_share
+
+
+def test_feature_table_keeps_every_station_year(spark, odd):
+    got = climate.station_year_climate_table(spark, odd).toPandas()
+    exp = sql_frame(odd, """SELECT DISTINCT station, year(strptime(date, '%Y%m%d')) AS year FROM weather_obs
+        WHERE observation IN ('TMAX', 'TMIN', 'PRCP', 'SNOW', 'SNWD') AND value <> -9999
+          AND try_strptime(date, '%Y%m%d') IS NOT NULL""")
+    assert len(got) == len(exp) == len(got[["station", "year"]].drop_duplicates())
