@@ -8,6 +8,8 @@ row as the original jobs did.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -172,16 +174,23 @@ def weekend_effect(spark: SparkSession, data_dir: str, community: str = "canada"
     def pick(df: DataFrame, name: str) -> DataFrame:
         return df.select(F.lit(name).alias("test"), F.col("statistic").cast("double"), F.col("p_value").cast("double"))
 
-    parts = [
-        pick(stats.t_test(raw, "v", "g", "weekday", "weekend"), "t_raw"),
-        pick(stats.t_test(weekly, "v", "g", "weekday", "weekend"), "t_weekly"),
+    def normality(data: DataFrame, g: str) -> DataFrame:
+        return stats.normality_test(data, "v", ["g"]).where(F.col("g") == g)
+
+    specs = [
+        ("t_raw", lambda: stats.t_test(raw, "v", "g", "weekday", "weekend")),
+        ("t_weekly", lambda: stats.t_test(weekly, "v", "g", "weekday", "weekend")),
     ]
     for label, data in (("raw", raw), ("sqrt", sq), ("weekly", weekly)):
-        norm = stats.normality_test(data, "v", ["g"])
         for g in ("weekday", "weekend"):
-            parts.append(pick(norm.where(F.col("g") == g), f"normality_{g}_{label}"))
-        parts.append(pick(stats.levene_test(data, "v", "g"), f"levene_{label}"))
-    parts.append(pick(stats.mann_whitney(raw, "v", "g", "weekday", "weekend"), "mann_whitney_raw"))
+            specs.append((f"normality_{g}_{label}", lambda data=data, g=g: normality(data, g)))
+        specs.append((f"levene_{label}", lambda data=data: stats.levene_test(data, "v", "g")))
+    specs.append(("mann_whitney_raw", lambda: stats.mann_whitney(raw, "v", "g", "weekday", "weekend")))
+    # Some tests compute part of their plan when built (ranks, medians); building
+    # them from several driver threads lets those small Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        built = list(pool.map(lambda spec: spec[1](), specs))
+    parts = [pick(df, name) for (name, _), df in zip(specs, built)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
