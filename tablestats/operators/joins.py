@@ -39,13 +39,16 @@ def nearest_join(
     right_lon: str,
     radius: float,
     distance_col: str = "distance",
-    first_cell: float = 1.0 / 512,
+    first_cell: float | None = None,
 ) -> DataFrame:
     """Attach to every left row the nearest right row by great-circle distance.
 
     No radius limit; a distance tie goes to the smallest ``right_id``. Left
     rows with a null coordinate get nulls. The right columns other than its
     coordinates are carried along; ``distance_col`` is in the unit of ``radius``.
+    The first cell edge defaults to the typical spacing of the right points,
+    sqrt(4 pi / n) on the unit sphere, so most left points resolve in the
+    first round; the answer is exact for any starting size.
     """
     spark = left.sparkSession
     rcols = [c for c in right.columns if c not in (right_lat, right_lon)]
@@ -65,6 +68,9 @@ def nearest_join(
     lx, ly, lz = unit_vector("_llat", "_llon")
     pending = coords.select("_llat", "_llon", lx.alias("_lx"), ly.alias("_ly"), lz.alias("_lz"))
 
+    if first_cell is None:
+        n_right = rpts.count()
+        first_cell = min(2.0, max(1.0 / 4096, math.sqrt(4.0 * math.pi / max(n_right, 1))))
     resolved = []
     cached = []
     h = first_cell
