@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,17 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "documents")
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder beside the session's checkpoints, which all executors can reach.
+
+    Only a session without a checkpoint folder, as in a local trial, is given a temporary one.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return f"{context.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Two columns, ``doc_id`` and ``text``; other columns are never read. A null text counts as empty."""
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
@@ -39,7 +53,7 @@ def slices(batch: pa.RecordBatch, text_col: str = "text", size: int = SLICE_BYTE
     """
     texts = batch.column(text_col)
     start = total = 0
-    for i, n in enumerate(pa.compute.binary_length(texts).to_pylist()):
+    for i, n in enumerate(pc.binary_length(texts).to_pylist()):
         if total and total + (n or 0) > size:
             yield batch.slice(start, i - start)
             start, total = i, 0
