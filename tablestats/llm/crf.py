@@ -67,7 +67,8 @@ def words_of(texts: list[str]) -> Words:
         for k, (a, b) in enumerate(runs):
             h = (sums[b] - sums[a]) * inverse[a] + np.uint64(k + 1) * _INVERSE
             h ^= h >> np.uint64(29)
-            features[:, k] = (h * _BASE) >> np.uint64(64 - 18)
+            # Feature 0 stands for no n-gram at all and is never learned.
+            features[:, k] = np.where(b > a, (h * _BASE) >> np.uint64(64 - 18), 0)
     text = np.searchsorted(first, start, side="right") - 1
     return Words(features, text, start - first[text], end - first[text])
 
@@ -139,7 +140,9 @@ class Crf:
 def shared_features(words: Words, least: int = 3) -> np.ndarray:
     """Which features occur in at least ``least`` texts; others would only tell single texts apart."""
     pairs = np.unique(words.features.astype(np.int64).ravel() + np.repeat(words.text * TABLE, N_FEATURES))
-    return np.bincount(pairs % TABLE, minlength=TABLE) >= least
+    shared = np.bincount(pairs % TABLE, minlength=TABLE) >= least
+    shared[0] = False
+    return shared
 
 
 class AdaGrad:

@@ -25,7 +25,7 @@ from tablestats.llm.samples import crc32_of_id, labelled_sample
 from tablestats.tables import load
 
 # Of a word without known features: so low that even very long clean texts stay clean.
-FIRST_SCORE = -12.0
+FIRST_SCORE = -14.0
 
 
 def _document_log_z(crf: Crf, features: np.ndarray, text: np.ndarray, n_texts: int, weigh: bool = False):
