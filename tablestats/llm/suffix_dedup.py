@@ -32,9 +32,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablestats.llm.corpus import documents, id_and_text, map_slices
+from tablestats.llm.corpus import documents, id_and_text, map_slices, stored
 from tablestats.llm.suffixes import BASES, Hashes, sort_grouped
-from tablestats.operators.ranking import materialize
 
 LENGTH = 400
 BUCKET = 10_000
@@ -72,21 +71,22 @@ def anchors(raw: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarr
 
 
 def _keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Texts with a long key: the id, or a hash of the text where the id is null."""
-    texts = id_and_text(docs, id_col, text_col)
-    return texts.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"), "text")
+    """``docs`` with a long key: the id, or a hash of the text where the id is null."""
+    return docs.withColumn("_ts_key", F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)))
 
 
-def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
+def _anchor_rows(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [anchors(np.frombuffer(t.encode(), np.uint8), length) for t in batch.column("text").to_pylist()]
+        raws = [(t or "").encode() for t in batch.column("text").to_pylist()]
+        found = [anchors(np.frombuffer(raw, np.uint8), length) for raw in raws]
         rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
         at, *hashes = (np.concatenate(c) for c in zip(*found))
         columns = {"key": batch.column("key").take(pa.array(rows)), "at": pa.array(at.astype(np.int32))}
         columns |= {c: pa.array(h.view(np.int64)) for c, h in zip(("part", "around1", "around2"), hashes)}
         return pa.RecordBatch.from_pydict(columns)
 
-    return map_slices(texts.select("key", "text"), run, "key long, at int, part long, around1 long, around2 long")
+    texts = keyed.select(F.col("_ts_key").alias("key"), F.col(text_col).alias("text"))
+    return map_slices(texts, run, "key long, at int, part long, around1 long, around2 long")
 
 
 def shared_stretches(part: np.ndarray, texts: list[bytes], anchor: np.ndarray, length: int = LENGTH, base: int = BASES[0]) -> np.ndarray:
@@ -98,6 +98,11 @@ def shared_stretches(part: np.ndarray, texts: list[bytes], anchor: np.ndarray, l
     first = np.cumsum(sizes) - sizes
     joined = b"".join(texts)
     hashes, at = Hashes(np.frombuffer(joined, np.uint8), base), first + anchor
+    # How far each could at most agree after the anchor; too little rules out stretches that share little before it.
+    order, agreed = sort_grouped(hashes, part, at, sizes - anchor)
+    most = np.zeros(len(texts), np.int64)
+    np.maximum.at(most, order[:-1], agreed)
+    np.maximum.at(most, order[1:], agreed)
     order, agreed = sort_grouped(hashes, part, at, anchor, backwards=True)
     # For each length that some neighbours share before the anchor: the stretches of the order that share it.
     members, groups, depths, offset = [], [], [], 0
@@ -105,24 +110,31 @@ def shared_stretches(part: np.ndarray, texts: list[bytes], anchor: np.ndarray, l
         stretch = np.concatenate([[0], np.cumsum(agreed < depth)])
         parted = np.zeros(stretch[-1] + 1, bool)
         parted[stretch[:-1][agreed == depth]] = True
-        inside = np.flatnonzero(parted[stretch])
+        inside = np.flatnonzero(parted[stretch] & (most[order] + depth >= length))
         members.append(order[inside])
         groups.append(stretch[inside] + offset)
         depths.append(np.full(len(inside), depth))
         offset += stretch[-1] + 1
-    if not members:
+    if not sum(map(len, members)):
         return np.empty((0, 3), np.int64)
     member, group, depth = map(np.concatenate, (members, groups, depths))
-    order, agreed = sort_grouped(hashes, group, at[member], (sizes - anchor)[member])
+    order, after = sort_grouped(hashes, group, at[member], (sizes - anchor)[member])
+    before = depth[order[:-1]]
+    good = np.flatnonzero((after >= 0) & (after + before >= length))
+    x, y, before, after = member[order[good]], member[order[good + 1]], before[good], after[good]
+    x, y, before, after = np.concatenate([x, y]), np.concatenate([y, x]), np.tile(before, 2), np.tile(after, 2)
+    # All passages of one member hold its anchor's part, so together they reach from the first start to the last end.
     found = []
-    for i in np.flatnonzero((agreed >= 0) & (agreed + depth[order[:-1]] >= length)):
-        a, b, before, after = member[order[i]], member[order[i + 1]], depth[order[i]], agreed[i]
-        if joined[at[a] - before : at[a] + after] != joined[at[b] - before : at[b] + after]:
+    for reach in (before, after):
+        ranked = np.lexsort((reach, x))
+        found.append(ranked[np.append(x[ranked][1:] != x[ranked][:-1], True)] if len(x) else ranked)
+    for i, j in zip(*(np.stack([at[x[f]] - before[f], at[y[f]] - before[f], (before + after)[f]], 1).tolist() for f in found)):
+        if any(joined[a : a + n] != joined[b : b + n] for a, b, n in (i, j)):
             if base == BASES[1]:
                 raise ValueError("Different passages agree in both hashes")
             return shared_stretches(part, texts, anchor, length, BASES[1])
-        found += [(m, anchor[m] - before, anchor[m] + after) for m in (a, b)]
-    return np.array(found, np.int64).reshape(-1, 3)
+    widest, last = found
+    return np.stack([x[widest], anchor[x[widest]] - before[widest], anchor[x[last]] + after[last]], axis=1)
 
 
 def _bucket_stretches(bucket: pa.Table, length: int) -> pa.Table:
@@ -134,15 +146,19 @@ def _bucket_stretches(bucket: pa.Table, length: int) -> pa.Table:
     return pa.table({"key": keys, "start": start + found[:, 1], "end": start + found[:, 2]})
 
 
-def _gather(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
-    """The bytes around each anchor of ``places`` (``key``, ``at``, ``part``, ``bucket``)."""
+def _gather(keyed: DataFrame, places: DataFrame, text_col: str, length: int) -> DataFrame:
+    """The bytes around each anchor of ``places`` (``key``, ``at``, ``part``, ``bucket``).
+
+    All columns of ``keyed`` go through the join, so that Spark shuffles the
+    texts once for this join and the one that cuts them.
+    """
     # The anchors of a text are a hundredth of its length, so they fit in a row beside it.
-    listed = places.groupBy("key").agg(F.collect_list(F.struct("at", "part", "bucket")).alias("places"))
+    listed = places.groupBy(F.col("key").alias("_ts_key")).agg(F.collect_list(F.struct("at", "part", "bucket")).alias("_ts_places"))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for key, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "places"))):
-            raw = text.encode()
+        for key, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("_ts_key", text_col, "_ts_places"))):
+            raw = (text or "").encode()
             for place in wanted:
                 start = max(place["at"] - length + length // 2, 0)
                 rows.append(place | {"key": key, "start": start, "around": raw[start : place["at"] + length]})
@@ -150,8 +166,8 @@ def _gather(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
 
     types = {"key": pa.int64(), "at": pa.int64(), "part": pa.int64(), "bucket": pa.int32(), "start": pa.int64(), "around": pa.binary()}
     schema = pa.schema(types)
-    joined = texts.select("key", "text").join(listed, "key")
-    return map_slices(joined, run, "key long, at long, part long, bucket int, start long, around binary")
+    joined = keyed.join(listed, "_ts_key")
+    return map_slices(joined, run, "key long, at long, part long, bucket int, start long, around binary", text_col)
 
 
 def _crowded_spans(gathered: DataFrame, length: int) -> DataFrame:
@@ -170,37 +186,37 @@ def _crowded_spans(gathered: DataFrame, length: int) -> DataFrame:
     return strings.join(again, "digest", "left_semi").select("key", "start", (F.col("start") + length).alias("end"))
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Repeated passages of keyed texts: ``key``, ``start`` and ``end`` in bytes.
+def repeated_spans(keyed: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
+    """Repeated passages of texts with a ``_ts_key``: ``key``, ``start`` and ``end`` in bytes.
 
     Spans may overlap, and may reach over the ends of a text.
     """
-    rows = _anchor_rows(texts, length)
+    rows = _anchor_rows(keyed, text_col, length)
     parts = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
-    found = materialize(rows.join(parts, "part", "left_semi"))
+    found = stored(rows.join(parts, "part", "left_semi"), "anchors")
 
     around = ["part", "around1", "around2"]
     kinds = found.groupBy(*around).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at")).alias("first"))
-    kinds = materialize(kinds)
+    kinds = stored(kinds, "surroundings")
     before = length - length // 2
     whole = found.join(kinds.where("n > 1"), around, "left_semi").select(
         "key", (F.col("at") - before).cast("long").alias("start"), (F.col("at") + length).cast("long").alias("end")
     )
     # Different surroundings of one part are compared; one copy stands for all equal ones.
     crowds = kinds.groupBy("part").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    places = materialize(kinds.join(crowds, "part").select("first.key", "first.at", "part", "kinds"))
+    places = stored(kinds.join(crowds, "part").select("first.key", "first.at", "part", "kinds"), "edges")
     buckets = max(places.count() // BUCKET, 1)
     places = places.withColumn("bucket", F.pmod(F.xxhash64("part"), F.lit(buckets)).cast("int"))
-    gathered = _gather(texts, places.where(F.col("kinds") <= CROWDED), length)
+    gathered = _gather(keyed, places.where(F.col("kinds") <= CROWDED), text_col, length)
     stretches = gathered.groupBy("bucket").applyInArrow(lambda b: _bucket_stretches(b, length), "key long, start long, end long")
     spans = whole.unionByName(stretches)
     crowded = places.where(F.col("kinds") > CROWDED)
-    return spans if crowded.isEmpty() else spans.unionByName(_crowded_spans(_gather(texts, crowded, length), length))
+    return spans if crowded.isEmpty() else spans.unionByName(_crowded_spans(_gather(keyed, crowded, text_col, length), length))
 
 
-def _uncovered(text: str, spans: list | None) -> tuple[bytes, int, int]:
+def _uncovered(text: str | None, spans: list | None) -> tuple[bytes, int, int]:
     """What ``spans`` leave of a text, how many bytes they cover and in how many runs."""
-    raw = text.encode()
+    raw = (text or "").encode()
     if spans is None or not len(spans):
         return raw, 0, 0
     edges = np.clip([(s["start"], s["end"]) for s in spans], 0, len(raw))
@@ -212,12 +228,10 @@ def _uncovered(text: str, spans: list | None) -> tuple[bytes, int, int]:
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
     """``docs`` with ``_ts_spans``, the repeated passages of each row."""
-    spans = repeated_spans(_keyed(docs, id_col, text_col), length)
-    listed = spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("_ts_spans"))
-    listed = listed.withColumnRenamed("key", "_ts_key")
-    text = F.coalesce(docs[text_col], F.lit(""))
-    keyed = docs.withColumn("_ts_key", F.coalesce(docs[id_col].cast("long"), F.xxhash64(text)))
-    return keyed.join(listed, "_ts_key", "left").drop("_ts_key")
+    keyed = _keyed(docs, id_col, text_col)
+    spans = repeated_spans(keyed, text_col, length)
+    listed = spans.groupBy(F.col("key").alias("_ts_key")).agg(F.collect_list(F.struct("start", "end")).alias("_ts_spans"))
+    return keyed.join(listed, "_ts_key", "left")
 
 
 def remaining_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -241,7 +255,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([_uncovered(t, s)[0].decode("utf-8", "ignore") for t, s in zip(text, spans)], dtype=object)
 
-    shorter = F.when(F.col("_ts_spans").isNotNull(), cut(F.coalesce("text", F.lit("")), "_ts_spans")).otherwise(F.col("text"))
+    shorter = F.when(F.col("_ts_spans").isNotNull(), cut("text", "_ts_spans")).otherwise(F.col("text"))
     return _with_spans(docs, "doc_id", "text", length).withColumn("text", shorter).select(*docs.columns)
 
 
