@@ -73,6 +73,19 @@ def words_of(texts: list[str]) -> Words:
     return Words(features, text, start - first[text], end - first[text])
 
 
+def words_in_parts(texts: list[str], size: int = 1 << 20) -> Words:
+    """Like ``words_of``, with work arrays for only about ``size`` characters at a time."""
+    parts, start, total = [words_of([])], 0, 0
+    for i, text in enumerate(texts):
+        total += len(text)
+        if total >= size or i + 1 == len(texts):
+            found = words_of(texts[start : i + 1])
+            found.text += start
+            parts.append(found)
+            start, total = i + 1, 0
+    return Words(*(np.concatenate([getattr(p, f) for p in parts]) for f in ("features", "text", "start", "end")))
+
+
 class Chains:
     """Places of words in chains: sorted by length, so that the chains still running are always the first ones."""
 
@@ -139,8 +152,10 @@ class Crf:
 
 def shared_features(words: Words, least: int = 3) -> np.ndarray:
     """Which features occur in at least ``least`` texts; others would only tell single texts apart."""
-    pairs = np.unique(words.features.astype(np.int64).ravel() + np.repeat(words.text * TABLE, N_FEATURES))
-    shared = np.bincount(pairs % TABLE, minlength=TABLE) >= least
+    texts = np.zeros(TABLE, np.int64)
+    for column in words.features.T:  # features of different kinds rarely meet in the table
+        texts += np.bincount(np.unique(column + words.text * TABLE) % TABLE, minlength=TABLE)
+    shared = texts >= least
     shared[0] = False
     return shared
 

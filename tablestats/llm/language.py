@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.llm.corpus import documents, id_and_text, map_slices
-from tablestats.llm.crf import AdaGrad, Chains, Crf, shared_features, words_of
+from tablestats.llm.crf import AdaGrad, Chains, Crf, shared_features, words_in_parts, words_of
 from tablestats.llm.samples import crc32_of_id, labelled_sample
 
 UNKNOWN = "und"
@@ -56,7 +56,7 @@ def fit(sample: list[tuple[str, object]], steps: int = 150, batch: int = 30, see
         return None
     model = LanguageModel(sorted({str(label) for _, label in sample}))
     truth = np.array([model.languages.index(str(label)) for _, label in sample])
-    words, n = words_of([t for t, _ in sample]), len(model.languages)
+    words, n = words_in_parts([t for t, _ in sample]), len(model.languages)
     ends = np.searchsorted(words.text, np.arange(len(sample) + 1))
     ascent, rng = AdaGrad(model.crf, shared_features(words), rate=0.2, shrink=0.01), np.random.default_rng(seed)
     for _ in range(steps):

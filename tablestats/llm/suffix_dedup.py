@@ -97,12 +97,15 @@ def shared_stretches(part: np.ndarray, texts: list[bytes], anchor: np.ndarray, l
     sizes = np.array([len(t) for t in texts], np.int64)
     first = np.cumsum(sizes) - sizes
     joined = b"".join(texts)
-    hashes, at = Hashes(np.frombuffer(joined, np.uint8), base), first + anchor
+    hashes, at, gram = Hashes(np.frombuffer(joined, np.uint8), base), first + anchor, length // 2
+    # A second hash parts surroundings whose parts only share the first one.
+    second = Hashes(hashes.raw, BASES[1] if base == BASES[0] else BASES[0]).of(at, at + gram)
+    part = part.astype(np.int64).view(np.uint64) * np.uint64(BASES[1]) + second
     # How far each could at most agree after the anchor; too little rules out stretches that share little before it.
-    order, agreed = sort_grouped(hashes, part, at, sizes - anchor)
+    order, agreed = sort_grouped(hashes, part, at + gram, sizes - anchor - gram)
     most = np.zeros(len(texts), np.int64)
-    np.maximum.at(most, order[:-1], agreed)
-    np.maximum.at(most, order[1:], agreed)
+    np.maximum.at(most, order[:-1], np.where(agreed < 0, 0, agreed + gram))
+    np.maximum.at(most, order[1:], np.where(agreed < 0, 0, agreed + gram))
     order, agreed = sort_grouped(hashes, part, at, anchor, backwards=True)
     # For each length that some neighbours share before the anchor: the stretches of the order that share it.
     members, groups, depths, offset = [], [], [], 0
@@ -118,9 +121,10 @@ def shared_stretches(part: np.ndarray, texts: list[bytes], anchor: np.ndarray, l
     if not sum(map(len, members)):
         return np.empty((0, 3), np.int64)
     member, group, depth = map(np.concatenate, (members, groups, depths))
-    order, after = sort_grouped(hashes, group, at[member], (sizes - anchor)[member])
+    order, after = sort_grouped(hashes, group, at[member] + gram, (sizes - anchor)[member] - gram)
     before = depth[order[:-1]]
-    good = np.flatnonzero((after >= 0) & (after + before >= length))
+    good = np.flatnonzero((after >= 0) & (after + gram + before >= length))
+    after = after + gram
     x, y, before, after = member[order[good]], member[order[good + 1]], before[good], after[good]
     x, y, before, after = np.concatenate([x, y]), np.concatenate([y, x]), np.tile(before, 2), np.tile(after, 2)
     # All passages of one member hold its anchor's part, so together they reach from the first start to the last end.
@@ -132,7 +136,7 @@ def shared_stretches(part: np.ndarray, texts: list[bytes], anchor: np.ndarray, l
         if any(joined[a : a + n] != joined[b : b + n] for a, b, n in (i, j)):
             if base == BASES[1]:
                 raise ValueError("Different passages agree in both hashes")
-            return shared_stretches(part, texts, anchor, length, BASES[1])
+            return shared_stretches(part.view(np.int64), texts, anchor, length, BASES[1])
     widest, last = found
     return np.stack([x[widest], anchor[x[widest]] - before[widest], anchor[x[last]] + after[last]], axis=1)
 

@@ -34,6 +34,10 @@ class Hashes:
 
     def __init__(self, raw: np.ndarray, base: int = BASES[0]):
         self.raw = raw
+        # Eight bytes from each place on, or before it, as numbers that sort like the bytes.
+        padded = bytes(8) + raw.tobytes() + bytes(8)
+        self.next8 = np.ndarray(len(raw) + 1, ">u8", padded, offset=8, strides=(1,))
+        self.last8 = np.ndarray(len(raw) + 1, "<u8", padded, strides=(1,))
         self.power, self.inverse = powers(base, len(raw))
         terms = (raw.astype(np.uint64) + np.uint64(1)) * self.power[: len(raw)]
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
@@ -89,6 +93,13 @@ def sort_grouped(
     def less(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         result = group[x] < group[y]
         same = np.flatnonzero(group[x] == group[y])
+        # Most suffixes differ at once; only the others need their common length.
+        first = hashes.last8 if backwards else hashes.next8
+        a, b = x[same], y[same]
+        one, two = first[start[a]], first[start[b]]
+        plain = (one != two) & (room[a] >= 8) & (room[b] >= 8)
+        result[same[plain]] = one[plain] < two[plain]
+        same = same[~plain]
         a, b = x[same], y[same]
         agreed = hashes.agree(start[a], start[b], np.minimum(room[a], room[b]), backwards)
         ended_a, ended_b = agreed == room[a], agreed == room[b]

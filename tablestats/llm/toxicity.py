@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.llm.corpus import documents, id_and_text, map_slices, slices
-from tablestats.llm.crf import AdaGrad, Chains, Crf, shared_features, words_of
+from tablestats.llm.crf import AdaGrad, Chains, Crf, shared_features, words_in_parts, words_of
 from tablestats.llm.samples import crc32_of_id, labelled_sample
 from tablestats.tables import load
 
@@ -42,7 +42,7 @@ def fit(sample: list[tuple[str, object]], steps: int = 360, batch: int = 100, se
     toxic = np.array([bool(label) for _, label in sample])
     if not toxic.any() or toxic.all():
         return None
-    words, crf = words_of([t for t, _ in sample]), Crf(2)
+    words, crf = words_in_parts([t for t, _ in sample]), Crf(2)
     ends = np.searchsorted(words.text, np.arange(len(sample) + 1))
     ascent, rng = AdaGrad(crf, shared_features(words), rate=0.3, shrink=0.03), np.random.default_rng(seed)
     order: list[int] = []
