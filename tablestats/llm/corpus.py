@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablestats.tables import load
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

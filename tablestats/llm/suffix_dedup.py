@@ -36,8 +36,8 @@ from tablestats.llm.corpus import documents, id_and_text, map_slices, stored
 from tablestats.llm.suffixes import BASES, Hashes, sort_grouped
 
 LENGTH = 400
-BUCKET = 10_000
-CROWDED = 20_000
+BUCKET = 3_000
+CROWDED = 8_000
 
 
 def _sliding(values: np.ndarray, width: int, ufunc: np.ufunc, fill: int) -> np.ndarray:

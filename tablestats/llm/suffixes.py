@@ -14,6 +14,7 @@ import numpy as np
 
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_KEPT = 1 << 19
 
 
 def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -25,6 +26,8 @@ def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
             steps = np.full(size, factor, np.uint64)
             steps[0] = 1
             both.append(np.cumprod(steps, dtype=np.uint64))
+        if size > _KEPT:  # a worker would hold on to them for good
+            return both[0], both[1]
         _POWERS[base] = (both[0], both[1])
     return _POWERS[base]
 
