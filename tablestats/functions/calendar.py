@@ -23,8 +23,9 @@ def _col(c) -> Column:
 
 
 def epoch_seconds(text) -> Column:
-    """Whole epoch seconds from a string column; null unless it is an integer."""
-    return _col(text).try_cast("bigint")
+    """Whole epoch seconds from a string column; null unless it is an integer in the years 1 to 9999."""
+    seconds = _col(text).try_cast("bigint")
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds)
 
 
 def utc_date(seconds) -> Column:

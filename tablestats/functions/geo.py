@@ -26,8 +26,8 @@ def haversine(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_M) -> Column:
     dphi = (_col(lat2) - _col(lat1)) * rad
     dlmb = (_col(lon2) - _col(lon1)) * rad
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    # Rounding can push h a hair above 1 for antipodal points.
-    return 2 * radius * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+    # Rounding can push h a hair above 1 for antipodal points. A missing point stays null, which least() would skip.
+    return 2 * radius * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
 
 
 def unit_vector(lat, lon) -> tuple[Column, Column, Column]:

@@ -42,4 +42,5 @@ def log_bytes(line) -> Column:
 
 def words(text) -> Column:
     """Array of lower-cased words; may hold empty strings that callers drop."""
-    return F.split(F.lower(_col(text)), WORD_SEPARATORS)
+    # Some letters have another lower case at the end of a word, so words are split first.
+    return F.transform(F.split(_col(text), WORD_SEPARATORS), F.lower)

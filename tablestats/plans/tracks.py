@@ -48,8 +48,8 @@ WITH p AS (SELECT DISTINCT track_id, seq, lat, lon FROM track_points),
 l AS (SELECT track_id, lat, lon, lead(lat) OVER w AS lat2, lead(lon) OVER w AS lon2 FROM p
       WINDOW w AS (PARTITION BY track_id ORDER BY seq))
 SELECT track_id, count(*) AS n_points,
-       coalesce(sum(2 * 6371000 * asin(sqrt(least(1.0,
-           pow(sin(radians(lat2 - lat) / 2), 2) + cos(radians(lat)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon) / 2), 2))))), 0.0) AS length_m
+       coalesce(sum(CASE WHEN lat2 IS NOT NULL THEN 2 * 6371000 * asin(sqrt(least(1.0,
+           pow(sin(radians(lat2 - lat) / 2), 2) + cos(radians(lat)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon) / 2), 2)))) END), 0.0) AS length_m
 FROM l GROUP BY track_id
 """
 

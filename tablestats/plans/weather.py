@@ -246,7 +246,7 @@ def city_climate(spark: SparkSession, data_dir: str) -> DataFrame:
         "name",
         "population",
         area_km2.alias("area_km2"),
-        (F.col("population") / area_km2).alias("density"),
+        safe_ratio("population", area_km2).alias("density"),
         "station",
         "distance_km",
         "avg_tmax",

@@ -96,7 +96,9 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = False, fi
     made by ``orderBy`` because coalescing does not reshuffle.
     """
     out = df.coalesce(files) if files else df
-    out.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
+    # Quotes are doubled and spaces kept, as read_csv expects.
+    options = {"sep": sep, "header": header, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("overwrite").options(**options).csv(path)
 
 
 def write_jsonl(df: DataFrame, path: str, compression: str | None = None) -> None:
