@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import compact_date, year_month
+from ..functions.numeric import safe_ratio
 from ..operators import stats, summaries
 from ..operators.joins import nearest_join
 from ..sources.files import write_csv, write_jsonl
