@@ -40,6 +40,13 @@ def log_bytes(line) -> Column:
     return F.when(l.rlike(ACCESS_LOG_PATTERN), F.regexp_extract(l, ACCESS_LOG_PATTERN, 7).try_cast("bigint"))
 
 
+def log_time(line) -> Column:
+    """Instant of a well-formed log line, its zone offset applied; null if it is no valid time."""
+    l = _col(line)
+    stamp = F.concat_ws(" ", F.regexp_extract(l, ACCESS_LOG_PATTERN, 2), F.regexp_extract(l, ACCESS_LOG_PATTERN, 3))
+    return F.when(l.rlike(ACCESS_LOG_PATTERN), F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss xx")))
+
+
 def words(text) -> Column:
     """Array of lower-cased words; may hold empty strings that callers drop."""
     # Some letters have another lower case at the end of a word, so words are split first.

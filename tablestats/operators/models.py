@@ -112,12 +112,25 @@ def knn_classify(
     weight: str = "weight",
 ) -> DataFrame:
     """Majority vote of the k nearest weighted training rows (Euclidean); a tied
-    vote goes to the smallest label. Adds ``predicted`` to ``test``.
+    vote goes to the smallest label. Adds ``predicted`` to ``test``."""
+    return knn_classify_each(train, test, features, label, [k], weight).drop("k")
+
+
+def knn_classify_each(
+    train: DataFrame,
+    test: DataFrame,
+    features: Sequence[str],
+    label: str,
+    ks: Sequence[int],
+    weight: str = "weight",
+) -> DataFrame:
+    """``knn_classify`` for several numbers of neighbours from one search: each
+    row of ``test`` once for every ``k``, with the columns ``k`` and ``predicted``.
 
     Exact search without pairing every test row with every training row:
     training rows are bucketed into cubic cells of edge h in feature space; a
     test point's candidates are the rows in the 3^d cells around its own. If
-    the candidates within distance h weigh at least k, the k nearest are all
+    the candidates within distance h weigh at least the largest k, the nearest are all
     among them; otherwise the point moves to the next round with a larger h.
     The last round uses one cell for the whole data range.
     """
@@ -158,15 +171,16 @@ def knn_classify(
             "_within", F.sum(F.when(F.col("_d") <= h, F.col("_w")).otherwise(0.0)).over(Window.partitionBy(*key))
         )
         if not final:
-            ranked = ranked.where(F.col("_within") >= k)
-        top = ranked.where(F.col("_cum") - F.col("_w") < k).withColumn(
-            "_vote", F.least(F.col("_w"), k - (F.col("_cum") - F.col("_w")))
-        )
-        votes = top.groupBy(*key, "_lab").agg(F.sum("_vote").alias("_v"))
+            ranked = ranked.where(F.col("_within") >= max(ks))
+        before = F.col("_cum") - F.col("_w")
+        top = ranked.where(before < max(ks)).withColumn("_k", F.explode(F.array(*map(F.lit, ks)))).where(
+            before < F.col("_k")
+        ).withColumn("_vote", F.least(F.col("_w"), F.col("_k") - before))
+        votes = top.groupBy(*key, "_k", "_lab").agg(F.sum("_vote").alias("_v"))
         # Highest vote; among equal votes the smallest label: order by (-vote, label).
-        win = Window.partitionBy(*key).orderBy(F.col("_v").desc(), F.col("_lab").asc())
+        win = Window.partitionBy(*key, "_k").orderBy(F.col("_v").desc(), F.col("_lab").asc())
         chosen = votes.withColumn("_r", F.row_number().over(win)).where(F.col("_r") == 1).select(
-            *key, F.col("_lab").alias("predicted")
+            *key, "_k", F.col("_lab").alias("predicted")
         ).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(chosen)
         answers.append(chosen)
@@ -181,7 +195,8 @@ def knn_classify(
     for a in answers[1:]:
         found = found.unionByName(a)
     cond = [F.col(f).cast("double").eqNullSafe(F.col(f"_q{i}")) for i, f in enumerate(feats)]
-    return test.join(found, cond, "left").drop(*[f"_q{i}" for i in range(d)])
+    each = test.withColumn("k", F.explode(F.array(*map(F.lit, ks))))
+    return each.join(found, [*cond, F.col("k") == F.col("_k")], "left").drop("_k", *[f"_q{i}" for i in range(d)])
 
 
 def linear_svm(

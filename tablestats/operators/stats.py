@@ -15,27 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import distributions as dist
-from .ranking import running_sum, running_sum_within
+from .ranking import materialize, running_sum, running_sum_within
 from .summaries import exact_quantiles
 
 
-def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """A grouping that also works with no ``by`` columns (one global group)."""
-    if by:
-        return df, list(by)
-    return df.withColumn("_ts_all", F.lit(0)), ["_ts_all"]
-
-
-def _finish(df: DataFrame, by: Sequence[str], keys: list[str]) -> DataFrame:
-    return df if by else df.drop(*keys)
-
-
 def t_test(df: DataFrame, value: str, group: str, first, second, by: Sequence[str] = ()) -> DataFrame:
     """Two-sided Student t test with pooled variance, ``first`` minus ``second``.
 
     Output per group: n1, n2, statistic, df, p_value (null when undefined).
     """
-    d, keys = _grouped(df, by)
+    d, keys = df, list(by)
     v = F.col(value).cast("double")
     a = F.when(F.col(group) == F.lit(first), v)
     b = F.when(F.col(group) == F.lit(second), v)
@@ -52,7 +41,7 @@ def t_test(df: DataFrame, value: str, group: str, first, second, by: Sequence[st
     t = F.when((F.col("n1") >= 1) & (F.col("n2") >= 1) & (dof > 0) & (se > 0), (F.col("m1") - F.col("m2")) / se)
     out = m.select(*keys, "n1", "n2", t.alias("statistic"), dof.cast("double").alias("df"))
     out = out.withColumn("p_value", dist.t_pvalue("statistic", "df"))
-    return _finish(out, by, keys)
+    return out
 
 
 def normality_test(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +50,7 @@ def normality_test(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFra
     Skewness and kurtosis are Spark's population (biased) moments, which are
     the sample moments the test is defined on. Output: n, statistic, p_value.
     """
-    d, keys = _grouped(df, by)
+    d, keys = df, list(by)
     v = F.col(value).cast("double")
     m = d.groupBy(*keys).agg(F.count(v).alias("n"), F.skewness(v).alias("g1"), F.kurtosis(v).alias("g2"))
     n = F.col("n").cast("double")
@@ -85,7 +74,7 @@ def normality_test(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFra
     out = m.select(*keys, "n", stat.alias("statistic")).withColumn(
         "p_value", F.when(F.col("statistic").isNotNull(), F.exp(-F.col("statistic") / 2.0))
     )
-    return _finish(out, by, keys)
+    return out
 
 
 def _one_way_anova(z: DataFrame, value: str, group: str, keys: list[str]) -> DataFrame:
@@ -118,13 +107,13 @@ def levene_test(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -
     the F test on absolute deviations then needs two aggregate levels.
     Output: n, statistic, p_value.
     """
-    d, keys = _grouped(df, by)
+    d, keys = df, list(by)
     d = d.where(F.col(value).isNotNull())
     med = exact_quantiles(d, value, (0.5,), [*keys, group], names=("_med",))
     z = d.join(med, [*keys, group]).select(
         *keys, group, F.abs(F.col(value).cast("double") - F.col("_med")).alias("_z")
     )
-    return _finish(_one_way_anova(z, "_z", group, keys), by, keys)
+    return _one_way_anova(z, "_z", group, keys)
 
 
 def mann_whitney(df: DataFrame, value: str, group: str, first, second, by: Sequence[str] = ()) -> DataFrame:
@@ -135,7 +124,7 @@ def mann_whitney(df: DataFrame, value: str, group: str, first, second, by: Seque
     is the normal approximation with tie and continuity corrections.
     Output: n1, n2, statistic (U of ``first``), p_value.
     """
-    d, keys = _grouped(df, by)
+    d, keys = df, list(by)
     d = d.where(F.col(value).isNotNull() & F.col(group).isin(first, second))
     counts = d.groupBy(*keys, value).agg(
         F.count(F.when(F.col(group) == F.lit(first), F.lit(1))).alias("_a"),
@@ -163,7 +152,7 @@ def mann_whitney(df: DataFrame, value: str, group: str, first, second, by: Seque
     # A negative z means |U - mean| < 0.5: the corrected two-sided p-value is capped at 1.
     p = F.when(F.col("_z") < 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), dist.normal_pvalue("_z")))
     out = out.withColumn("p_value", F.when(F.col("_z").isNotNull(), p))
-    return _finish(out.drop("_z"), by, keys)
+    return out.drop("_z")
 
 
 def chi_square_2x2(df: DataFrame, row: str, col: str, by: Sequence[str] = (), yates: bool = True) -> DataFrame:
@@ -173,7 +162,7 @@ def chi_square_2x2(df: DataFrame, row: str, col: str, by: Sequence[str] = (), ya
     counts in one aggregate. Yates' correction moves each |O - E| by at most
     0.5. Output: n, statistic, p_value; null when an expected count is 0.
     """
-    d, keys = _grouped(df, by)
+    d, keys = df, list(by)
     r = F.col(row).cast("boolean")
     c = F.col(col).cast("boolean")
     ok_rows = r.isNotNull() & c.isNotNull()
@@ -199,21 +188,16 @@ def chi_square_2x2(df: DataFrame, row: str, col: str, by: Sequence[str] = (), ya
     out = cells.select(*keys, n.alias("n"), stat.alias("statistic")).withColumn(
         "p_value", dist.chi2_1df_pvalue("statistic")
     )
-    return _finish(out, by, keys)
-
+    return out
 
-def tukey_hsd(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> DataFrame:
-    """All pairwise Tukey HSD comparisons (Tukey-Kramer intervals).
 
-    Group moments are one aggregate; the pooled within-group variance and the
-    studentized-range quantile are computed once on the k-row group table,
-    which is then paired with itself on group1 < group2: k is the number of
-    groups, so the pairing is the size of the output, not of the data.
-    """
+def _tukey_groups(df: DataFrame, value: str, group: str, alpha: float) -> tuple[DataFrame, Column, Column]:
+    """Size and mean per group, the pooled variance within groups, and the
+    studentized-range quantile for them. The data are read once."""
     v = F.col(value).cast("double")
-    g = df.where(v.isNotNull() & F.col(group).isNotNull()).groupBy(group).agg(
+    g = materialize(df.where(v.isNotNull() & F.col(group).isNotNull()).groupBy(group).agg(
         F.count(v).alias("_n"), F.avg(v).alias("_m"), F.var_samp(v).alias("_v")
-    )
+    ))
     pooled = g.agg(
         F.count(F.lit(1)).alias("_k"),
         F.sum("_n").alias("_N"),
@@ -223,8 +207,18 @@ def tukey_hsd(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> Dat
         (F.col("_N") - F.col("_k")).alias("_dfw"),
         F.try_divide(F.col("_ss"), (F.col("_N") - F.col("_k")).cast("double")).alias("_mse"),
     ).withColumn("_q", dist.studentized_range_q(F.lit(1.0 - alpha), F.col("_k"), F.col("_dfw")))
-    mse = pooled.select("_mse").scalar()
-    q = pooled.select("_q").scalar()
+    return g, pooled.select("_mse").scalar(), pooled.select("_q").scalar()
+
+
+def tukey_hsd(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> DataFrame:
+    """All pairwise Tukey HSD comparisons (Tukey-Kramer intervals).
+
+    Group moments are one aggregate; the pooled within-group variance and the
+    studentized-range quantile are computed once on the k-row group table,
+    which is then paired with itself on group1 < group2: k is the number of
+    groups, so the pairing is the size of the output, not of the data.
+    """
+    g, mse, q = _tukey_groups(df, value, group, alpha)
     a = g.select(F.col(group).alias("group1"), F.col("_n").alias("_n1"), F.col("_m").alias("_m1"))
     b = g.select(F.col(group).alias("group2"), F.col("_n").alias("_n2"), F.col("_m").alias("_m2"))
     pairs = a.join(b, F.col("group1") < F.col("group2"))
@@ -239,6 +233,30 @@ def tukey_hsd(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> Dat
     )
 
 
+def tukey_intervals(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> DataFrame:
+    """Mean of each group with its comparison interval: two groups differ where
+    their intervals are apart (exactly so for groups of equal size).
+
+    Half-widths are chosen so that those of two groups add up, as nearly as
+    unequal sizes allow, to the half-width of their Tukey-Kramer interval.
+    They are null for a single group and without variance within groups.
+    Output: ``group``, n, mean, lower, upper.
+    """
+    g, mse, q = _tukey_groups(df, value, group, alpha)
+    one = g.select(F.col(group), F.col("_n").alias("n"), F.col("_m").alias("mean"))
+    other = g.select(F.col(group).alias("_other"), F.col("_n").alias("_n2"))
+    pairs = one.join(other, F.col(group) != F.col("_other"), "left")
+    apart = q * F.sqrt(mse / 2.0 * (1.0 / F.col("n") + 1.0 / F.col("_n2")))
+    sums = materialize(pairs.groupBy(group, "n", "mean").agg(F.sum(apart).alias("_s"), F.count("_n2").alias("_others")))
+    # Every pair is in the sums of both its groups.
+    total = sums.agg((F.sum("_s") / 2.0).alias("_t")).scalar()
+    others = F.col("_others")
+    half = F.when(others == 1, F.col("_s") / 2.0).when(
+        others > 1, (others * F.col("_s") - total) / (others * (others - 1))
+    )
+    return sums.select(group, "n", "mean", (F.col("mean") - half).alias("lower"), (F.col("mean") + half).alias("upper"))
+
+
 def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Least-squares line y = intercept + slope * x with r, slope standard error
     and the two-sided p-value of slope = 0 on n - 2 degrees of freedom.
@@ -246,7 +264,7 @@ def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataF
     Built on the ``regr_*`` aggregates (centred sums of squares), so it is one
     partial/final aggregate. Undefined values (n < 3, constant x or y) are null.
     """
-    d, keys = _grouped(df, by)
+    d, keys = df, list(by)
     xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
     m = d.groupBy(*keys).agg(
         F.regr_count(yc, xc).alias("n"),
@@ -270,4 +288,4 @@ def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataF
     )
     t = F.when(F.col("stderr") > 0, F.col("slope") / F.col("stderr")).when(F.col("stderr") == 0, F.lit(float("inf")))
     out = out.withColumn("p_value", F.when(F.col("stderr").isNotNull(), dist.t_pvalue(t, F.col("n") - 2)))
-    return _finish(out, by, keys)
+    return out

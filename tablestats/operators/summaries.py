@@ -133,7 +133,10 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     lo = rng.select("_lo").scalar()
     hi = rng.select("_hi").scalar()
     width = (hi - lo) / bins
-    idx = F.floor((F.col("_v") - lo) / width).cast("int")
+    edge = lambda i: lo + i * (hi - lo) / bins
+    near = F.floor((F.col("_v") - lo) / width).cast("int")
+    # The division can round across an edge, so the bin's own edges decide.
+    idx = F.when(F.col("_v") < edge(near), near - 1).when(F.col("_v") >= edge(near + 1), near + 1).otherwise(near)
     counted = vals.select(F.least(F.greatest(idx, F.lit(0)), F.lit(bins - 1)).alias("bin")).groupBy("bin").count()
     layout = rng.select(
         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "_lo", "_hi"

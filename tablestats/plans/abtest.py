@@ -38,7 +38,11 @@ def ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     mw = stats.mann_whitney(tagged, "search_count", "arm", "new", "old", ["population"]).select(
         "population", F.col("statistic").alias("u"), F.col("p_value").alias("u_p")
     )
-    return chi.join(mw, "population", "full").select("population", "chi2", "chi2_p", "u", "u_p")
+    # Both populations have a row, with nulls where one has no users.
+    populations = spark.createDataFrame([("all",), ("instructors",)], "population string")
+    return populations.join(chi, "population", "left").join(mw, "population", "left").select(
+        "population", "chi2", "chi2_p", "u", "u_p"
+    )
 
 
 def ab_contingency(spark: SparkSession, data_dir: str) -> DataFrame:

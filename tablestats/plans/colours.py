@@ -4,7 +4,9 @@ compared on one held-out split."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,3 +123,32 @@ def colour_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def colour_model_grid(
+    spark: SparkSession,
+    data_dir: str,
+    neighbours: Sequence[int] = tuple(range(2, 11)),
+    costs: Sequence[float] = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0),
+) -> DataFrame:
+    """Held-out accuracy of nearest-neighbour and linear SVM classifiers over all
+    searched settings, on RGB and LAB features of one shared split.
+
+    One neighbour search serves all numbers of neighbours.
+    """
+    train, tst = _prepared(spark, data_dir)
+    tst = tst.select("Label", "weight", *RGB, *LAB)
+    fits = []
+    for name, features in (("rgb", RGB), ("lab", LAB)):
+        fits.append((name, "knn", lambda f=features: models.knn_classify_each(train, tst, f, "Label", neighbours)))
+        for c in costs:
+            fits.append((name, "svm", lambda f=features, c=c: models.linear_svm(train, tst, f, "Label", c).withColumn("k", F.lit(c))))
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        fitted = list(pool.map(lambda fit: fit[2](), fits))
+    hit = F.when(F.col("predicted") == F.col("Label"), F.col("weight")).otherwise(0.0)
+    parts = [
+        found.groupBy(F.lit(model).alias("model"), F.lit(name).alias("features"), F.col("k").cast("double").alias("setting"))
+        .agg((F.sum(hit) / F.sum("weight")).alias("accuracy"), F.sum("weight").cast("long").alias("test_rows"))
+        for (name, model, _), found in zip(fits, fitted)
+    ]
+    return reduce(DataFrame.unionByName, parts)

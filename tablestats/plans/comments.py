@@ -18,7 +18,7 @@ from ..functions.calendar import epoch_seconds, is_weekend, iso_week, iso_year,
 from ..functions.text import first_rating
 from ..operators import stats, summaries
 from ..operators.joins import relative_to_mean
-from ..operators.ranking import group_max_rows
+from ..operators.ranking import group_max_rows, materialize
 from ..sources.files import write_csv, write_jsonl
 from ..tables import load
 
@@ -194,7 +194,56 @@ def weekend_effect(spark: SparkSession, data_dir: str, community: str = "canada"
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    # A test without any data still has its row.
+    tests = spark.createDataFrame([(name,) for name, _ in specs], "test string")
+    return tests.join(out, "test", "left")
+
+
+# --- communities that share commenters --------------------------------------
+
+
+def author_overlap(comments: DataFrame, deleted: str = "[deleted]") -> DataFrame:
+    """Common authors and Jaccard similarity of every pair of communities that share one.
+
+    Comments are first reduced to distinct (author, community) pairs. Authors
+    of the same set of communities are then counted together, so the pairs that
+    are formed follow the number of different sets, not of authors.
+    """
+    member = comments.where((F.col("author") != deleted) & F.col("subreddit").isNotNull()).select("author", "subreddit")
+    sets = (
+        member.distinct().groupBy("author").agg(F.array_sort(F.collect_list("subreddit")).alias("_set"))
+        .groupBy("_set").agg(F.count(F.lit(1)).alias("_authors"))
+    )
+    sets = materialize(sets)
+    first = sets.select("_authors", "_set", F.posexplode("_set").alias("_i", "community1"))
+    pairs = first.select(
+        "_authors", "community1", F.explode(F.slice("_set", F.col("_i") + 2, F.size("_set"))).alias("community2")
+    )
+    shared = pairs.groupBy("community1", "community2").agg(F.sum("_authors").alias("shared"))
+    sizes = sets.select("_authors", F.explode("_set").alias("_c")).groupBy("_c").agg(F.sum("_authors").alias("_n"))
+    of_first = sizes.select(F.col("_c").alias("community1"), F.col("_n").alias("authors1"))
+    of_second = sizes.select(F.col("_c").alias("community2"), F.col("_n").alias("authors2"))
+    union = F.col("authors1") + F.col("authors2") - F.col("shared")
+    return shared.join(of_first, "community1").join(of_second, "community2").select(
+        "community1", "community2", "authors1", "authors2", "shared", (F.col("shared") / union).alias("jaccard")
+    )
+
+
+def community_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which communities share their commenters, and how far."""
+    return author_overlap(_comments(spark, data_dir))
+
+
+COMMUNITY_OVERLAP_SQL = """
+WITH m AS (SELECT DISTINCT author, subreddit FROM comments
+           WHERE author <> '[deleted]' AND subreddit IS NOT NULL),
+n AS (SELECT subreddit, count(*) AS authors FROM m GROUP BY subreddit),
+s AS (SELECT a.subreddit AS community1, b.subreddit AS community2, count(*) AS shared
+      FROM m a JOIN m b ON a.author = b.author AND a.subreddit < b.subreddit GROUP BY ALL)
+SELECT community1, community2, n1.authors AS authors1, n2.authors AS authors2, shared,
+       shared / (n1.authors + n2.authors - shared) AS jaccard
+FROM s JOIN n n1 ON n1.subreddit = community1 JOIN n n2 ON n2.subreddit = community2
+"""
 
 
 # --- ratings mined from text -----------------------------------------------

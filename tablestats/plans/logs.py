@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import log_bytes, log_host
+from ..functions.text import log_bytes, log_host, log_time
+from ..operators.ranking import running_sum_within
 from ..operators.summaries import pearson_r
 from ..tables import load
 
@@ -70,3 +71,61 @@ SELECT count(*) AS n_hosts,
             THEN corr(request_count, total_bytes) ^ 2 END AS r2
 FROM ({HOST_REQUEST_STATS_SQL})
 """
+
+
+def sessions(requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Group each host's requests (``hostname``, ``time``, ``bytes``) into visits.
+
+    A visit ends after more than ``pause_minutes`` without a request. Requests
+    are first added up per host and half pause: requests of one such slot are
+    never more than a pause apart, so only slots need to be put in order. A
+    running count over range partitions then numbers the visits, so that a
+    host with very many requests is never sorted in one task.
+    """
+    pause = pause_minutes * 60
+    seconds = F.unix_seconds("time")
+    slots = requests.groupBy("hostname", F.floor(seconds / (pause / 2)).alias("slot")).agg(
+        F.min(seconds).alias("first"), F.max(seconds).alias("last"),
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"),
+    )
+    # The request before a slot's first lies in one of the two slots before it, or more than a pause away.
+    earlier = slots.select(
+        "hostname", F.explode(F.array(F.col("slot") + 1, F.col("slot") + 2)).alias("slot"), "last"
+    ).groupBy("hostname", "slot").agg(F.max("last").alias("before"))
+    starts = F.when(F.col("first") - F.col("before") <= pause, 0).otherwise(1)
+    marked = slots.join(earlier, ["hostname", "slot"], "left").withColumn("starts", starts)
+    numbered = running_sum_within(marked, ["hostname"], [F.col("slot")], "starts", "visit")
+    return numbered.groupBy("hostname", "visit").agg(
+        F.timestamp_seconds(F.min("first")).alias("session_start"),
+        F.timestamp_seconds(F.max("last")).alias("session_end"),
+        F.sum("requests").alias("requests"),
+        F.sum("bytes").alias("total_bytes"),
+    ).drop("visit")
+
+
+def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits to the web server: requests of a host with no pause above 30 minutes."""
+    lines = load(spark, data_dir, "access_log")
+    requests = lines.select(
+        log_host("value").alias("hostname"), log_time("value").alias("time"), log_bytes("value").alias("bytes")
+    )
+    return sessions(requests.dropna())
+
+
+HOST_SESSIONS_SQL = r"""
+WITH l AS (
+  SELECT regexp_extract(value, '^(\S+) - - \[(\S+) ([+-][0-9]+)\] "([A-Z]+) (\S+) HTTP/[0-9]\.[0-9]" ([0-9]+) ([0-9]+)$',
+                        ['host', 'at', 'zone', 'method', 'path', 'status', 'bytes']) AS g
+  FROM access_log),
+r AS (
+  SELECT g.host AS hostname, TRY_CAST(g.bytes AS BIGINT) AS bytes,
+         try_strptime(g.at || ' ' || g.zone, '%d/%b/%Y:%H:%M:%S %z')::TIMESTAMPTZ AT TIME ZONE 'UTC' AS t
+  FROM l WHERE g.host <> ''),
+s AS (
+  SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM r WHERE t IS NOT NULL AND bytes IS NOT NULL WINDOW w AS (PARTITION BY hostname ORDER BY t)),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY hostname ORDER BY t RANGE UNBOUNDED PRECEDING) AS visit FROM s)
+SELECT hostname, min(t) AS session_start, max(t) AS session_end, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM v GROUP BY hostname, visit
+"""

@@ -223,6 +223,60 @@ def weather_obs_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 WEATHER_OBS_DEDUP_SQL = "SELECT DISTINCT * FROM weather_obs"
 
 
+DAILY_ELEMENTS = {"TMAX": 10.0, "TMIN": 10.0, "PRCP": 10.0, "SNOW": 1.0, "SNWD": 1.0}  # value units in one °C or mm
+
+
+def rejection(obs: DataFrame) -> DataFrame:
+    """Add ``reason``: why an observation can't be used, null for a sound one."""
+    # Text such as '2010115' is not a date, though a lenient parser takes it.
+    dated = F.col("date").rlike(r"^[0-9]{8}\z") & compact_date("date").isNotNull()
+    return obs.withColumn(
+        "reason",
+        F.when(~F.coalesce(dated, F.lit(False)), "no date")
+        .when(F.col("qflag").isNotNull(), "failed quality check")
+        .when(F.col("value") == MISSING, "missing value"),
+    )
+
+
+def daily_table(obs: DataFrame) -> DataFrame:
+    """One row per station and day with temperatures, precipitation and snow.
+
+    An element delivered with several different values on one day gets their
+    mean, each different value taken once; repeated rows change nothing.
+    """
+    sound = rejection(obs).where(F.col("reason").isNull() & F.col("observation").isin(*DAILY_ELEMENTS))
+    once = sound.select("station", compact_date("date").alias("date"), "observation", "value").distinct()
+    columns = [
+        F.avg(F.when(F.col("observation") == name, F.col("value") / unit)).alias(name.lower())
+        for name, unit in DAILY_ELEMENTS.items()
+    ]
+    return once.groupBy("station", "date").agg(*columns)
+
+
+def daily_weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean daily table of all stations, from the raw observations."""
+    return daily_table(load(spark, data_dir, "weather_obs"))
+
+
+DAILY_WEATHER_TABLE_SQL = """
+WITH o AS (
+  SELECT DISTINCT station, CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date, observation, value FROM weather_obs
+  WHERE regexp_full_match(date, '[0-9]{8}') AND try_strptime(date, '%Y%m%d') IS NOT NULL
+    AND qflag IS NULL AND value IS DISTINCT FROM -9999 AND observation IN ('TMAX', 'TMIN', 'PRCP', 'SNOW', 'SNWD'))
+SELECT station, date,
+       avg(value / 10) FILTER (observation = 'TMAX') AS tmax, avg(value / 10) FILTER (observation = 'TMIN') AS tmin,
+       avg(value / 10) FILTER (observation = 'PRCP') AS prcp,
+       avg(value) FILTER (observation = 'SNOW') AS snow, avg(value) FILTER (observation = 'SNWD') AS snwd
+FROM o GROUP BY station, date
+"""
+
+
+def write_daily_table(obs: DataFrame, out: str, rejected: str) -> None:
+    """Write the daily table to ``out`` and every rejected row, with its reason, to ``rejected``; both are replaced."""
+    daily_table(obs).write.mode("overwrite").parquet(out)
+    rejection(obs).where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(rejected)
+
+
 def country_tmax_tukey(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """Pairwise Tukey HSD of mean daily maximum temperature between countries
     (the first two letters of the station id)."""

@@ -13,6 +13,7 @@ import pandas as pd
 TABLES = [
     "weather_obs", "stations", "cities", "comments", "pagecounts", "access_log", "sensor_readings",
     "track_points", "movie_titles", "movie_ratings", "ab_users", "colour_samples", "documents",
+    "point_sets", "sort_timings",
 ]
 
 
