@@ -4,13 +4,17 @@ labels for the latest year."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+import math
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from ..functions.calendar import compact_date
+from ..operators.ranking import materialize
 from ..tables import load
 from .weather import MISSING
 
@@ -29,7 +33,7 @@ def station_year_climate(obs: DataFrame) -> DataFrame:
     """
     day = compact_date("date")
     rows = obs.where(
-        F.lower("observation").isin(ELEMENTS) & (F.col("observation") == F.upper("observation"))
+        F.col("observation").isin([e.upper() for e in ELEMENTS])
         & (F.col("value") != MISSING) & day.isNotNull()
     ).select(
         "station",
@@ -60,30 +64,38 @@ def standardize(train: DataFrame, others: list[DataFrame], cols: list[str]) -> t
     return scaled(train), [scaled(o) for o in others]
 
 
-def classify_station_years(
-    climate: DataFrame, reg: float = 0.1, rows_per_partition: int = 200_000, max_iter: int = 100
-) -> DataFrame:
-    """(station, year, predicted) for the scored year, from a multinomial
-    logistic regression trained on the earlier years (label = station)."""
-    feats = FEATURES + ["year"]
-    lo, hi = TRAIN_YEARS
-    train = climate.where(F.col("year").between(lo, hi))
+def classify_station_years(climate: DataFrame, seed: int = 7) -> DataFrame:
+    """(station, year, predicted) for the scored year: the station whose mean
+    training climate is nearest, looked for among the stations of similar climate.
+
+    The stations' mean climates are clustered into about sqrt(stations) cells,
+    and a scored row is compared with the stations of its own cell, so the work
+    grows far slower than the square of the stations. Only the cell centres
+    reach the Spark driver. Without training rows every prediction is null.
+    """
+    climate = materialize(climate)
     scored = climate.where(F.col("year") == SCORED_YEAR)
-    train, (scored,) = standardize(train, [scored], feats)
-    asm = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(feats))], outputCol="_x")
-    indexer = StringIndexer(inputCol="station", outputCol="_y").fit(train)
-    rows = asm.transform(indexer.transform(train)).select("_x", "_y").persist(StorageLevel.MEMORY_AND_DISK)
-    # Station-years are an aggregate (stations x years); each optimiser step is
-    # one pass over them, so the partitions are sized to the rows, not the input.
-    parts = max(1, -(-rows.count() // rows_per_partition))
-    rows = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    model = LogisticRegression(
-        featuresCol="_x", labelCol="_y", family="multinomial", regParam=reg, elasticNetParam=0.0,
-        standardization=False, maxIter=max_iter,
-    ).fit(rows)
-    pred = model.transform(asm.transform(scored))
-    named = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels).transform(pred)
-    return named.select("station", F.col("year").cast("int").alias("year"), "predicted")
+    train, (scored,) = standardize(climate.where(F.col("year").between(*TRAIN_YEARS)), [scored], FEATURES)
+    scaled = [f"_f{i}" for i in range(len(FEATURES))]
+    asm = VectorAssembler(inputCols=scaled, outputCol="_x")
+    stations = materialize(asm.transform(train.groupBy("station").agg(*[F.avg(c).alias(c) for c in scaled])).select("station", "_x"))
+    scored = asm.transform(scored).select("station", F.col("year").cast("int").alias("year"), "_x")
+    n = stations.count()
+    if n == 0:
+        return scored.select("station", "year", F.lit(None).cast("string").alias("predicted"))
+
+    cells = KMeans(featuresCol="_x", predictionCol="_cell", k=max(2, math.isqrt(n)), seed=seed).fit(stations)
+    known = cells.transform(stations).select("_cell", F.col("station").alias("predicted"), vector_to_array("_x").alias("_known"))
+    # A centre can be left without stations; its rows go to the nearest centre that has some.
+    centres = np.array(cells.clusterCenters())
+    used = np.array(sorted(r[0] for r in known.select("_cell").distinct().collect()))
+    nearest = [int(used[((centres[used] - c) ** 2).sum(axis=1).argmin()]) for c in centres]
+    cell = F.array(*map(F.lit, nearest))[F.col("_cell")]
+    rows = cells.transform(scored).select("station", "year", cell.alias("_cell"), vector_to_array("_x").alias("_own"))
+    squares = F.zip_with("_own", "_known", lambda a, b: (a - b) * (a - b))
+    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    best = F.min(F.struct(distance.alias("distance"), "predicted")).alias("_best")
+    return rows.join(known, "_cell").groupBy("station", "year").agg(best).select("station", "year", "_best.predicted")
 
 
 def station_climate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

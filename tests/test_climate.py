@@ -36,3 +36,12 @@ def test_feature_table_keeps_every_station_year(spark, odd):
         WHERE observation IN ('TMAX', 'TMIN', 'PRCP', 'SNOW', 'SNWD') AND value <> -9999
           AND try_strptime(date, '%Y%m%d') IS NOT NULL""")
     assert len(got) == len(exp) == len(got[["station", "year"]].drop_duplicates())
+
+
+def test_nearest_climate_on_few_stations(spark):
+    schema = "station string, year int, " + ", ".join(f"`{c}` double" for c in climate.FEATURES)
+    rows = [(s, y, *[level + 0.1 * (y % 3)] * 59, None) for s, level in (("cold", -9.0), ("mild", 8.0), ("hot", 30.0)) for y in (2017, 2018, 2019)]
+    got = climate.classify_station_years(spark.createDataFrame(rows, schema)).collect()
+    assert {(r.station, r.year, r.predicted) for r in got} == {(s, 2019, s) for s in ("cold", "mild", "hot")}
+    untrained = climate.classify_station_years(spark.createDataFrame([r for r in rows if r[1] == 2019], schema)).collect()
+    assert len(untrained) == 3 and all(r.predicted is None for r in untrained)
