@@ -11,12 +11,9 @@ visited by decreasing upper bound (length ratio, then shared-character count),
 and the search stops when no remaining candidate can reach the best score, so
 the answer is the brute-force answer without scoring every pair.
 
-The vocabulary reaches the tasks in one of two ways. When its row count is
-within ``broadcast_limit`` it is shipped whole as a broadcast variable. Beyond
-that it is cut into chunks of ``broadcast_limit`` strings; every dirty string
-is paired with each chunk id, each task loads its chunk, and the per-chunk
-winners are reduced by a hash aggregate, which keeps memory bounded by one
-chunk whatever the vocabulary's size.
+Both sides are cut by hash into blocks of bounded size, whatever their number
+of strings. A task scores one block of dirty strings against one block of the
+vocabulary, and a hash aggregate keeps the best candidate over all blocks.
 """
 
 from __future__ import annotations
@@ -70,61 +67,34 @@ class _Vocabulary:
         return (best_word, best_score) if best_word is not None else (None, None)
 
 
-def _match_partition(vocab_value, cutoff: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocab = _Vocabulary(vocab_value())
-        for batch in batches:
-            out = [vocab.best(s, cutoff) for s in batch["raw"]]
-            yield pd.DataFrame(
-                {
-                    "raw": batch["raw"],
-                    "match": [m for m, _ in out],
-                    "score": pd.Series([sc for _, sc in out], dtype="float64"),
-                }
-            )
-
-    return run
-
-
 def fuzzy_match(
     dirty: DataFrame,
     column: str,
     vocabulary: DataFrame,
     vocab_column: str,
     cutoff: float = 0.6,
-    broadcast_limit: int = 50_000,
+    vocabulary_block: int = 50_000,
+    dirty_block: int = 250,
 ) -> DataFrame:
     """(raw, match, score) for every distinct non-null ``column`` value that has a match."""
-    spark = dirty.sparkSession
     raw = dirty.where(F.col(column).isNotNull()).select(F.col(column).alias("raw")).distinct()
     vocab = vocabulary.where(F.col(vocab_column).isNotNull()).select(F.col(vocab_column).alias("w")).distinct()
-    schema = "raw string, match string, score double"
-    n_vocab = vocab.count()
-    if n_vocab <= broadcast_limit:
-        words = [r.w for r in vocab.collect()]
-        shipped = spark.sparkContext.broadcast(words)
-        best = raw.mapInPandas(_match_partition(lambda: shipped.value, cutoff), schema)
-        return best.where(F.col("match").isNotNull())
-
-    # Large vocabulary: both sides are cut by hash into blocks of about
-    # ``broadcast_limit`` strings, and every (raw block, vocabulary block) pair
-    # becomes one row, so a task holds one block of each and the shuffle moves
-    # each string once per block of the other side.
-    v_blocks = (n_vocab + broadcast_limit - 1) // broadcast_limit
-    r_blocks = max(1, (raw.count() + broadcast_limit - 1) // broadcast_limit)
+    v_blocks = max(1, -(-vocab.count() // vocabulary_block))
+    r_blocks = max(1, -(-raw.count() // dirty_block))
     vb = vocab.groupBy(F.pmod(F.xxhash64("w"), F.lit(v_blocks)).alias("_vb")).agg(F.collect_list("w").alias("_words"))
     rb = raw.groupBy(F.pmod(F.xxhash64("raw"), F.lit(r_blocks)).alias("_rb")).agg(F.collect_list("raw").alias("_raws"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(v_blocks - 1).cast("long"))).alias("_vb")
-    pairs = rb.select("_raws", every).join(vb, "_vb").repartition(r_blocks * v_blocks)
+    tasks = min(r_blocks * v_blocks, int(dirty.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pairs = rb.select("_raws", every).join(vb, "_vb").repartition(tasks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for raws, ws in zip(batch["_raws"], batch["_words"]):
-                vocab_block = _Vocabulary(list(ws))
-                rows.extend((s,) + vocab_block.best(s, cutoff) for s in raws)
+                block = _Vocabulary(list(ws))
+                rows.extend((s,) + block.best(s, cutoff) for s in raws)
             yield pd.DataFrame(rows, columns=["raw", "match", "score"]).astype({"score": "float64"})
 
-    per_chunk = pairs.mapInPandas(run, schema).where(F.col("match").isNotNull())
-    best = per_chunk.groupBy("raw").agg(F.max(F.struct("score", "match")).alias("_b"))
+    per_block = pairs.mapInPandas(run, "raw string, match string, score double").where(F.col("match").isNotNull())
+    best = per_block.groupBy("raw").agg(F.max(F.struct("score", "match")).alias("_b"))
     return best.select("raw", F.col("_b.match").alias("match"), F.col("_b.score").alias("score"))
