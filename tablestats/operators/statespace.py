@@ -67,13 +67,13 @@ class Gains:
 
 
 def _contraction_steps(m: np.ndarray, cap: int) -> int:
-    """Steps after which |m^n| (spectral norm) is below the tolerance, or ``cap``."""
+    """Steps after which |m^n| (spectral norm) is below the tolerance; an error if that takes over ``cap``."""
     p = np.eye(len(m))
     for n in range(1, cap + 1):
         p = m @ p
         if np.linalg.norm(p, 2) < _EPS:
             return n
-    return cap
+    raise ValueError(f"a starting error does not vanish within {cap} steps; the series cannot be smoothed in chunks")
 
 
 def gains(model: StateModel, max_steps: int = 100_000) -> Gains:
