@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tablestats.llm import crf, language, toxicity
+from tablestats.llm.samples import first_by_hash
 from tablestats.tables import load
 from tests.llm.rows import docs_of
 
@@ -72,3 +73,12 @@ def test_toxic_words_and_odd_rows(spark):
     assert kept.columns == docs.columns and {r.doc_id % 2 for r in kept.collect()} == {0}
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == 200
     assert toxicity.drop_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_few_labels_are_ranked_for_a_sample(spark):
+    labels = spark.range(200_000).selectExpr("id as doc_id", "id % 100 = 0 as label")
+    ranked = first_by_hash(labels, 1500)
+    ids = {label: [r.doc_id for r in ranked.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).collect()] for label in (False, True)}
+    for label, found in ids.items():
+        first = labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(1500).collect()
+        assert found[:1500] == [r.doc_id for r in first] and len(found) < 1700
