@@ -14,8 +14,9 @@ corpus, so only suffixes that can matter are sorted:
    for each stretch shared there, by what follows. Neighbours that agree on
    ``length`` bytes or more, checked byte by byte, mark a repeated passage.
 
-A part with very many different surroundings would fill one task. Its strings
-are hashed one by one instead, and counted by partial aggregates.
+A part with very many different surroundings would fill one task. Such groups
+are split by more of the bytes before and after the part, in a way that keeps
+all that share a string together in some group.
 
 Null and shorter texts lose nothing. Rows that repeat an id must repeat its
 text; they count as separate copies, and so lose what they share.
@@ -24,20 +25,22 @@ text; they count as separate copies, and so lose what they share.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablestats.llm.corpus import documents, id_and_text, map_slices, stored
 from tablestats.llm.suffixes import BASES, Hashes, sort_grouped
 
 LENGTH = 400
 BUCKET = 3_000
-CROWDED = 8_000
+CROWDED = 2_000
+LISTED = 200_000
 
 
 def _sliding(values: np.ndarray, width: int, ufunc: np.ufunc, fill: int) -> np.ndarray:
@@ -71,8 +74,10 @@ def anchors(raw: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarr
 
 
 def _keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with a long key: the id, or a hash of the text where the id is null."""
-    return docs.withColumn("_ts_key", F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)))
+    """``docs`` with a long key: the id, or a hash where the id is no whole number; a null id takes the text's hash."""
+    whole = isinstance(docs.schema[id_col].dataType, IntegralType)
+    key = F.col(id_col).cast("long") if whole else F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col))
+    return docs.withColumn("_ts_key", F.coalesce(key, F.xxhash64(text_col)))
 
 
 def _anchor_rows(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
@@ -89,6 +94,44 @@ def _anchor_rows(keyed: DataFrame, text_col: str, length: int) -> DataFrame:
     return map_slices(texts, run, "key long, at int, part long, around1 long, around2 long")
 
 
+class _LeastBetween:
+    """Least of neighbouring values between any two places, from minima over powers of two."""
+
+    def __init__(self, values: np.ndarray):
+        self.levels, width = [values], 1
+        while 2 * width <= len(values):
+            last = self.levels[-1]
+            self.levels.append(np.minimum(last[:-width], last[width:]))
+            width *= 2
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        level, found = np.log2(end - start).astype(np.int64), np.empty(len(start), np.int64)
+        for k in np.unique(level):
+            here = np.flatnonzero(level == k)
+            found[here] = np.minimum(self.levels[k][start[here]], self.levels[k][end[here] - (1 << k)])
+        return found
+
+
+def _depth_groups(order: np.ndarray, agreed: np.ndarray, useful: Callable) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length that neighbours in ``order`` share: who shares it with whom, in lists of bounded size.
+
+    Yields members, the stretch of the order that each is in, and the length.
+    """
+    listed, total, offset = [], 0, 0
+    for depth in np.unique(agreed[agreed >= 0]):
+        stretch = np.concatenate([[0], np.cumsum(agreed < depth)])
+        parted = np.zeros(stretch[-1] + 1, bool)
+        parted[stretch[:-1][agreed == depth]] = True
+        inside = np.flatnonzero(parted[stretch] & useful(order, depth))
+        listed.append((order[inside], stretch[inside] + offset, np.full(len(inside), depth)))
+        offset, total = offset + stretch[-1] + 1, total + len(inside)
+        if total > LISTED:
+            yield tuple(map(np.concatenate, zip(*listed)))
+            listed, total = [], 0
+    if total:
+        yield tuple(map(np.concatenate, zip(*listed)))
+
+
 def shared_stretches(part: np.ndarray, texts: list[bytes], anchor: np.ndarray, length: int = LENGTH, base: int = BASES[0]) -> np.ndarray:
     """Repeated passages among surroundings of anchors: rows of (index, first byte, byte after the last).
 
@@ -101,63 +144,66 @@ def shared_stretches(part: np.ndarray, texts: list[bytes], anchor: np.ndarray, l
     # A second hash parts surroundings whose parts only share the first one.
     second = Hashes(hashes.raw, BASES[1] if base == BASES[0] else BASES[0]).of(at, at + gram)
     part = part.astype(np.int64).view(np.uint64) * np.uint64(BASES[1]) + second
-    # How far each could at most agree after the anchor; too little rules out stretches that share little before it.
     order, agreed = sort_grouped(hashes, part, at + gram, sizes - anchor - gram)
+    # How far each could at most agree after the anchor; too little rules out stretches that share little before it.
     most = np.zeros(len(texts), np.int64)
     np.maximum.at(most, order[:-1], np.where(agreed < 0, 0, agreed + gram))
     np.maximum.at(most, order[1:], np.where(agreed < 0, 0, agreed + gram))
+    place, agree_after = np.empty(len(order), np.int64), _LeastBetween(agreed)
+    place[order] = np.arange(len(order))
     order, agreed = sort_grouped(hashes, part, at, anchor, backwards=True)
-    # For each length that some neighbours share before the anchor: the stretches of the order that share it.
-    members, groups, depths, offset = [], [], [], 0
-    for depth in np.unique(agreed[agreed >= 0]):
-        stretch = np.concatenate([[0], np.cumsum(agreed < depth)])
-        parted = np.zeros(stretch[-1] + 1, bool)
-        parted[stretch[:-1][agreed == depth]] = True
-        inside = np.flatnonzero(parted[stretch] & (most[order] + depth >= length))
-        members.append(order[inside])
-        groups.append(stretch[inside] + offset)
-        depths.append(np.full(len(inside), depth))
-        offset += stretch[-1] + 1
-    if not sum(map(len, members)):
-        return np.empty((0, 3), np.int64)
-    member, group, depth = map(np.concatenate, (members, groups, depths))
-    order, after = sort_grouped(hashes, group, at[member] + gram, (sizes - anchor)[member] - gram)
-    before = depth[order[:-1]]
-    good = np.flatnonzero((after >= 0) & (after + gram + before >= length))
-    after = after + gram
-    x, y, before, after = member[order[good]], member[order[good + 1]], before[good], after[good]
-    x, y, before, after = np.concatenate([x, y]), np.concatenate([y, x]), np.tile(before, 2), np.tile(after, 2)
     # All passages of one member hold its anchor's part, so together they reach from the first start to the last end.
-    found = []
-    for reach in (before, after):
-        ranked = np.lexsort((reach, x))
-        found.append(ranked[np.append(x[ranked][1:] != x[ranked][:-1], True)] if len(x) else ranked)
-    for i, j in zip(*(np.stack([at[x[f]] - before[f], at[y[f]] - before[f], (before + after)[f]], 1).tolist() for f in found)):
-        if any(joined[a : a + n] != joined[b : b + n] for a, b, n in (i, j)):
-            if base == BASES[1]:
-                raise ValueError("Different passages agree in both hashes")
-            return shared_stretches(part.view(np.int64), texts, anchor, length, BASES[1])
-    widest, last = found
-    return np.stack([x[widest], anchor[x[widest]] - before[widest], anchor[x[last]] + after[last]], axis=1)
+    # Per member and direction: the reach, the other member, and how far the two agree before and after the anchor.
+    reach = np.full((2, len(texts)), -1)
+    with_whom = np.zeros((2, len(texts), 3), np.int64)
+    for member, group, depth in _depth_groups(order, agreed, lambda who, depth: most[who] + depth >= length):
+        # Members that agree before the anchor, in the order of what follows it.
+        ranked = np.lexsort((place[member], group))
+        member, group, depth = member[ranked], group[ranked], depth[ranked]
+        near = np.flatnonzero(group[1:] == group[:-1])
+        x, y, before = member[near], member[near + 1], depth[near]
+        after = agree_after(place[x], place[y]) + gram
+        good = after + before >= length
+        x, y, pair = np.concatenate([x[good], y[good]]), np.concatenate([y[good], x[good]]), np.tile([before[good], after[good]], 2)
+        for way in (0, 1):
+            rising = np.argsort(pair[way], kind="stable")
+            rising = rising[pair[way][rising] > reach[way][x[rising]]]
+            reach[way][x[rising]] = pair[way][rising]
+            with_whom[way][x[rising]] = np.stack([y, *pair], axis=1)[rising]
+    found = np.flatnonzero(reach[0] >= 0)
+    for i, *pairs in zip(found.tolist(), *(w[found].tolist() for w in with_whom)):
+        for j, before, after in pairs:
+            if joined[at[i] - before : at[i] + after] != joined[at[j] - before : at[j] + after]:
+                if base == BASES[1]:
+                    raise ValueError("Different passages agree in both hashes")
+                return shared_stretches(part.view(np.int64), texts, anchor, length, BASES[1])
+    return np.stack([found, anchor[found] - reach[0][found], anchor[found] + reach[1][found]], axis=1)
 
 
 def _bucket_stretches(bucket: pa.Table, length: int) -> pa.Table:
-    """Repeated passages among the surroundings of one bucket, in places of their texts."""
-    start = bucket.column("start").to_numpy()
-    anchor = bucket.column("at").to_numpy() - start
-    found = shared_stretches(bucket.column("part").to_numpy(), bucket.column("around").to_pylist(), anchor, length)
-    keys, start = bucket.column("key").to_numpy()[found[:, 0]], start[found[:, 0]]
-    return pa.table({"key": keys, "start": start + found[:, 1], "end": start + found[:, 2]})
+    """Repeated passages among the surroundings of one bucket, in places of their texts; some groups at a time."""
+    bucket = bucket.sort_by("node")
+    node, found = bucket.column("node").to_numpy(), []
+    ends = np.append(np.flatnonzero(node[1:] != node[:-1]) + 1, len(node)).tolist()
+    start = 0
+    for end, following in zip(ends, [*ends[1:], None]):
+        if following is None or following - start > BUCKET:
+            rows = bucket.slice(start, end - start)
+            first = rows.column("start").to_numpy()
+            spans = shared_stretches(node[start:end], rows.column("around").to_pylist(), rows.column("at").to_numpy() - first, length)
+            found.append((rows.column("key").to_numpy()[spans[:, 0]], first[spans[:, 0]] + spans[:, 1], first[spans[:, 0]] + spans[:, 2]))
+            start = end
+    return pa.table(dict(zip(("key", "start", "end"), map(np.concatenate, zip(*found)))))
 
 
 def _gather(keyed: DataFrame, places: DataFrame, text_col: str, length: int) -> DataFrame:
-    """The bytes around each anchor of ``places`` (``key``, ``at``, ``part``, ``bucket``).
+    """The bytes around each anchor of ``places`` (``key``, ``at``, ``part``, ``kinds``).
 
     All columns of ``keyed`` go through the join, so that Spark shuffles the
     texts once for this join and the one that cuts them.
     """
     # The anchors of a text are a hundredth of its length, so they fit in a row beside it.
-    listed = places.groupBy(F.col("key").alias("_ts_key")).agg(F.collect_list(F.struct("at", "part", "bucket")).alias("_ts_places"))
+    listed = places.groupBy(F.col("key").alias("_ts_key")).agg(F.collect_list(F.struct("at", "part", "kinds")).alias("_ts_places"))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
@@ -168,26 +214,60 @@ def _gather(keyed: DataFrame, places: DataFrame, text_col: str, length: int) ->
                 rows.append(place | {"key": key, "start": start, "around": raw[start : place["at"] + length]})
         return pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    types = {"key": pa.int64(), "at": pa.int64(), "part": pa.int64(), "bucket": pa.int32(), "start": pa.int64(), "around": pa.binary()}
+    types = {"key": pa.int64(), "at": pa.int64(), "part": pa.int64(), "kinds": pa.int64(), "start": pa.int64(), "around": pa.binary()}
     schema = pa.schema(types)
     joined = keyed.join(listed, "_ts_key")
-    return map_slices(joined, run, "key long, at long, part long, bucket int, start long, around binary", text_col)
+    return map_slices(joined, run, "key long, at long, part long, kinds long, start long, around binary", text_col)
+
 
+def _halved(crowded: DataFrame, length: int) -> DataFrame:
+    """Surroundings under two narrower keys each.
 
-def _crowded_spans(gathered: DataFrame, length: int) -> DataFrame:
-    """Repeated strings around anchors, found by counting a hash of each single string."""
+    A repeated string holds between ``low`` and ``high`` bytes from before the
+    anchor, so all that share it agree on ``low`` bytes before the anchor and on
+    the rest, less ``high``, after it. Half the range makes for longer keys.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, start, around in zip(*(batch.column(c).to_pylist() for c in ("key", "start", "around"))):
-                at = range(max(len(around) - length + 1, 0))
-                digests = [hashlib.blake2b(around[i : i + length], digest_size=16).digest() for i in at]
-                columns = {"key": pa.array([key] * len(at), pa.int64()), "start": pa.array([start + i for i in at], pa.int64())}
-                yield pa.RecordBatch.from_pydict(columns | {"digest": pa.array(digests, pa.binary())})
+            rows = []
+            for row in batch.to_pylist():
+                middle, at = (row["low"] + row["high"]) // 2, row["at"] - row["start"]
+                for low, high in ((row["low"], middle), (middle + 1, row["high"])):
+                    alike = row["around"][at - low : at + length - high] if at >= low else b""
+                    if len(alike) == length - high + low:
+                        key = hashlib.blake2b(alike, digest_size=8, key=b"%d %d" % (low, high)).digest()
+                        rows.append(row | {"low": low, "high": high, "node": int.from_bytes(key, "big", signed=True)})
+            yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
+
+    return crowded.mapInArrow(run, crowded.schema)
+
 
-    strings = gathered.mapInArrow(run, "key long, start long, digest binary").distinct()
-    again = strings.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
-    return strings.join(again, "digest", "left_semi").select("key", "start", (F.col("start") + length).alias("end"))
+def _split_crowds(gathered: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Surroundings in groups of at most ``CROWDED``, and passages already known to repeat.
+
+    Groups that are too large are halved until they are small, or until their
+    members agree on a whole string of ``length`` bytes.
+    """
+    nodes = gathered.select("*", F.col("part").alias("node"), F.lit(0).alias("low"), F.lit(length - length // 2).alias("high"))
+    ready = nodes.where(F.col("kinds") <= CROWDED)
+    left = stored(nodes.where(F.col("kinds") > CROWDED), "crowds")
+    same = left.limit(0)
+    whole = F.col("low") == F.col("high")
+    while not left.isEmpty():
+        halves = stored(_halved(left, length), "crowds")
+        sizes = halves.groupBy(F.col("node").alias("_ts_node")).agg(F.count(F.lit(1)).alias("_ts_n")).where("_ts_n > 1")
+        sized = halves.drop("kinds").join(sizes, F.col("node") == F.col("_ts_node")).withColumnRenamed("_ts_n", "kinds")
+        sized = stored(sized.select(*halves.columns), "crowds")
+        ready = ready.unionByName(sized.where(F.col("kinds") <= CROWDED))
+        same = same.unionByName(sized.where((F.col("kinds") > CROWDED) & whole))
+        left = sized.where((F.col("kinds") > CROWDED) & ~whole)
+    start = F.col("at") - F.col("low")
+    alike = F.substring("around", F.lit(1) + start - F.col("start"), F.lit(length))
+    texts = same.groupBy("node").agg(F.min(alike).alias("least"), F.max(alike).alias("most"))
+    differ = F.raise_error(F.lit("Different passages agree in their digests"))
+    sure = texts.select("node", F.when(F.col("least") == F.col("most"), True).otherwise(differ.cast("boolean")).alias("sure"))
+    return ready, same.join(sure.where("sure"), "node").select("key", start.alias("start"), (start + length).alias("end"))
 
 
 def repeated_spans(keyed: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -208,14 +288,14 @@ def repeated_spans(keyed: DataFrame, text_col: str = "text", length: int = LENGT
     )
     # Different surroundings of one part are compared; one copy stands for all equal ones.
     crowds = kinds.groupBy("part").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    places = stored(kinds.join(crowds, "part").select("first.key", "first.at", "part", "kinds"), "edges")
-    buckets = max(places.count() // BUCKET, 1)
-    places = places.withColumn("bucket", F.pmod(F.xxhash64("part"), F.lit(buckets)).cast("int"))
-    gathered = _gather(keyed, places.where(F.col("kinds") <= CROWDED), text_col, length)
-    stretches = gathered.groupBy("bucket").applyInArrow(lambda b: _bucket_stretches(b, length), "key long, start long, end long")
-    spans = whole.unionByName(stretches)
-    crowded = places.where(F.col("kinds") > CROWDED)
-    return spans if crowded.isEmpty() else spans.unionByName(_crowded_spans(_gather(keyed, crowded, text_col, length), length))
+    places = kinds.join(crowds, "part").select("first.key", "first.at", "part", "kinds")
+    groups, same = _split_crowds(stored(_gather(keyed, places, text_col, length), "edges"), length)
+    buckets = max(groups.count() // BUCKET, 1)
+    groups = groups.withColumn("bucket", F.pmod(F.xxhash64("node"), F.lit(buckets)).cast("int"))
+    stretches = groups.select("bucket", "node", "key", "at", "start", "around").groupBy("bucket").applyInArrow(
+        lambda b: _bucket_stretches(b, length), "key long, start long, end long"
+    )
+    return whole.unionByName(stretches).unionByName(same)
 
 
 def _uncovered(text: str | None, spans: list | None) -> tuple[bytes, int, int]:

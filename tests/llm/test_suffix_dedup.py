@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablestats.llm import suffix_dedup, suffixes
 from tests.llm.rows import docs_of
@@ -51,11 +52,21 @@ def test_what_stays_equals_brute_force(spark, seed):
 
 def test_crowded_parts_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "CROWDED", 3)
+    monkeypatch.setattr(suffix_dedup, "BUCKET", 20)
+    monkeypatch.setattr(suffix_dedup, "LISTED", 50)
     texts = made_up_texts(1, 40)
     got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in suffix_dedup.remaining_bytes(docs_of(spark, texts), length=40).collect()}
     assert [got[i] for i in range(len(texts))] == plain_kept(texts, 40)
 
 
+def test_ids_that_are_text(spark):
+    texts = made_up_texts(2, 40)
+    docs = docs_of(spark, texts)
+    named = docs.withColumn("doc_id", F.concat(F.lit("doc-"), F.col("doc_id").cast("string")))
+    got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in suffix_dedup.remaining_bytes(named, length=40).collect()}
+    assert [got[f"doc-{i}"] for i in range(len(texts))] == plain_kept(texts, 40)
+
+
 def test_cut_keeps_columns_and_valid_text(spark):
     docs = docs_of(spark, ["é" * 500, "own words", None, "é" * 500 + " more"])
     got = suffix_dedup.cut_repeats(docs)
