@@ -226,48 +226,53 @@ def _halved(crowded: DataFrame, length: int) -> DataFrame:
     A repeated string holds between ``low`` and ``high`` bytes from before the
     anchor, so all that share it agree on ``low`` bytes before the anchor and on
     the rest, less ``high``, after it. Half the range makes for longer keys.
+    ``alike`` is a digest of all bytes that such strings can hold.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                middle, at = (row["low"] + row["high"]) // 2, row["at"] - row["start"]
+                middle, at, around = (row["low"] + row["high"]) // 2, row["at"] - row["start"], row["around"]
                 for low, high in ((row["low"], middle), (middle + 1, row["high"])):
-                    alike = row["around"][at - low : at + length - high] if at >= low else b""
-                    if len(alike) == length - high + low:
-                        key = hashlib.blake2b(alike, digest_size=8, key=b"%d %d" % (low, high)).digest()
-                        rows.append(row | {"low": low, "high": high, "node": int.from_bytes(key, "big", signed=True)})
-            yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
-
-    return crowded.mapInArrow(run, crowded.schema)
+                    if at < low or len(around) < at + length - high:
+                        continue
+                    range_ = b"%d %d" % (low, high)
+                    key = hashlib.blake2b(around[at - low : at + length - high], digest_size=8, key=range_).digest()
+                    most = around[at - high : at + length - low] if at >= high else b""
+                    # Surroundings that the text's ends cut short are like no others.
+                    own = b"" if len(most) == length - low + high else b"%d %d" % (row["key"], row["at"])
+                    alike = hashlib.blake2b(own or most, digest_size=16, key=range_ + b"!" * bool(own)).digest()
+                    rows.append(row | {"low": low, "high": high, "node": int.from_bytes(key, "big", signed=True), "alike": alike})
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    types = {c: pa.int64() for c in ("key", "at", "part", "kinds", "start", "low", "high", "node")}
+    schema = pa.schema(types | {"around": pa.binary(), "alike": pa.binary()})
+    return crowded.select(*types, "around").mapInArrow(run, ", ".join(f"{c} long" for c in types) + ", around binary, alike binary")
 
 
 def _split_crowds(gathered: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """Surroundings in groups of at most ``CROWDED``, and passages already known to repeat.
 
-    Groups that are too large are halved until they are small, or until their
-    members agree on a whole string of ``length`` bytes.
+    Groups that are too large are halved until they are small. Members that agree
+    on all bytes in question repeat them, and one goes on for all. At the
+    latest a group that agrees on a whole string of ``length`` bytes ends so.
     """
-    nodes = gathered.select("*", F.col("part").alias("node"), F.lit(0).alias("low"), F.lit(length - length // 2).alias("high"))
-    ready = nodes.where(F.col("kinds") <= CROWDED)
-    left = stored(nodes.where(F.col("kinds") > CROWDED), "crowds")
-    same = left.limit(0)
-    whole = F.col("low") == F.col("high")
+    nodes = gathered.select("*", *(F.lit(x).cast("long").alias(c) for c, x in (("low", 0), ("high", length - length // 2))), F.col("part").alias("node"))
+    ready, left = nodes.where(F.col("kinds") <= CROWDED), nodes.where(F.col("kinds") > CROWDED)
+    same = left.select("key", F.col("at").alias("start"), F.col("at").alias("end")).limit(0)
     while not left.isEmpty():
-        halves = stored(_halved(left, length), "crowds")
-        sizes = halves.groupBy(F.col("node").alias("_ts_node")).agg(F.count(F.lit(1)).alias("_ts_n")).where("_ts_n > 1")
-        sized = halves.drop("kinds").join(sizes, F.col("node") == F.col("_ts_node")).withColumnRenamed("_ts_n", "kinds")
-        sized = stored(sized.select(*halves.columns), "crowds")
-        ready = ready.unionByName(sized.where(F.col("kinds") <= CROWDED))
-        same = same.unionByName(sized.where((F.col("kinds") > CROWDED) & whole))
-        left = sized.where((F.col("kinds") > CROWDED) & ~whole)
-    start = F.col("at") - F.col("low")
-    alike = F.substring("around", F.lit(1) + start - F.col("start"), F.lit(length))
-    texts = same.groupBy("node").agg(F.min(alike).alias("least"), F.max(alike).alias("most"))
-    differ = F.raise_error(F.lit("Different passages agree in their digests"))
-    sure = texts.select("node", F.when(F.col("least") == F.col("most"), True).otherwise(differ.cast("boolean")).alias("sure"))
-    return ready, same.join(sure.where("sure"), "node").select("key", start.alias("start"), (start + length).alias("end"))
+        halves = stored(_halved(left, length), "halves")
+        classes = halves.groupBy("node", "alike").agg(F.count(F.lit(1)).alias("_ts_n"), F.min(F.struct("key", "at")).alias("_ts_first"))
+        classes = stored(classes, "classes")
+        again = halves.join(classes.where("_ts_n > 1"), ["node", "alike"], "left_semi")
+        same = same.unionByName(again.select("key", (F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + length).alias("end")))
+        sizes = classes.groupBy("node").agg(F.count(F.lit(1)).alias("_ts_kinds")).where("_ts_kinds > 1")
+        first = classes.join(sizes, "node").select("node", "_ts_first.*", "_ts_kinds")
+        sized = halves.join(first, ["node", "key", "at"]).withColumn("kinds", F.col("_ts_kinds"))
+        sized = stored(sized.select(*nodes.columns), "crowds")
+        ready, left = ready.unionByName(sized.where(F.col("kinds") <= CROWDED)), sized.where(F.col("kinds") > CROWDED)
+    return ready, same
 
 
 def repeated_spans(keyed: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
