@@ -39,6 +39,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_once(make: Callable[[], DataFrame], spark: SparkSession, path: str) -> DataFrame:
+    """The table that an earlier run finished writing below ``path``, or else the result of ``make``, written there.
+
+    Every attempt has a folder of its own, so what a lost run left behind does no harm.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    done = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    if done:
+        return spark.read.parquet(done[0].getPath().getParent().toString())
+    attempt = f"{path}/{uuid.uuid4().hex}"
+    make().write.parquet(attempt)
+    return spark.read.parquet(attempt)
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Two columns, ``doc_id`` and ``text``; other columns are never read. A null text counts as empty."""
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))

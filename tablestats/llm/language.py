@@ -12,10 +12,9 @@ null one, is ``und`` with score 0, as is every text if no language is known.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from tablestats.llm.crf import AdaGrad, Chains, Crf, shared_features, words_in_p
 from tablestats.llm.samples import crc32_of_id, labelled_sample
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 class LanguageModel:

@@ -18,6 +18,7 @@ No task holds all pieces of a length.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -32,7 +33,9 @@ from tablestats.llm.bpe import byte_of_char, read_description, tokenizer_file
 from tablestats.llm.corpus import documents, id_and_text, map_slices
 from tablestats.operators.ranking import materialize, positions_within
 
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
+# Runs of Unicode white space so long that the split pattern would run out of room to backtrack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(2)
@@ -44,6 +47,17 @@ def fast_encoding(description: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+def text_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a whole text.
+
+    The last character of a run of white space belongs to the word that follows,
+    so a text can be cut before it and give the same ids.
+    """
+    cuts = [m.end() - 1 for m in LONG_SPACE.finditer(text) if m.end() < len(text)]
+    parts = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+    return np.concatenate([encoding.encode_to_numpy(p, allowed_special="all") for p in parts])
+
+
 def cut_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -62,7 +76,7 @@ def cut_pieces(
         encoding = fast_encoding(shared.value)
         row, piece, start, length, crc = [], [], [], [], []
         for i, text in enumerate(batch.column("text").to_pylist()):
-            ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+            ids = np.append(text_ids(encoding, text), end_id).astype("<u4")
             edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             for k, (a, b) in enumerate(zip(edges, edges[1:])):
                 row.append(i)

@@ -42,7 +42,7 @@ def test_language_on_held_out_documents(spark, sf001):
 def test_language_of_odd_texts_and_switched_words(spark, sf001):
     docs = load(spark, sf001, "documents")
     model = language.fit_on_documents(docs, per_label=60)
-    got = language.identify(docs_of(spark, [None, "", "12 !? 🙂", "the and of that"]), model).orderBy("doc_id").collect()
+    got = language.identify(docs_of(spark, [None, "", "12 ½² ① !? 🙂", "the and of that"]), model).orderBy("doc_id").collect()
     assert [r.lang_pred for r in got] == ["und", "und", "und", "en"] and got[0].score == 0
     words, p = model.word_probabilities(["the and of that with this " * 3 + "der und die nicht das ist " * 3])
     best = [model.languages[i] for i in p.argmax(axis=1)]

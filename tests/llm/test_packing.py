@@ -66,3 +66,10 @@ def test_pieces_cover_the_ids_without_gaps(spark):
     built = packing.sequences(docs, placed, PATH).collect()
     assert sum(len(r.ids) for r in built) == sum(map(len, ids))
     assert packing.pack(docs.limit(0), PATH).count() == 0
+
+
+def test_long_white_space_gives_the_same_ids():
+    library = Tokenizer.from_file(PATH)
+    encoding = packing.fast_encoding(packing.read_description(PATH))
+    for text in (" " * 1_200_000 + "word", "a" + "\n" * 20_000 + " b" + "\t" * 1_100_000, " " * 12_000 + "\x1c.", "x 　" * 9000):
+        assert packing.text_ids(encoding, text).tolist() == library.encode(text, add_special_tokens=False).ids

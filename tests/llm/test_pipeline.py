@@ -27,3 +27,23 @@ def test_empty_table(spark, sf0001):
     docs = load(spark, sf0001, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf0001).count() == 0
+
+
+def test_run_goes_on_after_a_failure(spark, sf0001, scratch_dir, monkeypatch):
+    calls = []
+
+    def keep(name, fails=False):
+        def stage(spark, docs, data_dir):
+            calls.append(name)
+            if fails:
+                raise RuntimeError("made up for the test")
+            return docs.where("doc_id % 2 = 0") if name == "a" else docs.select("doc_id")
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [keep("a"), keep("b", fails=True)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, sf0001, scratch_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [keep("a"), keep("b")])
+    got = corpus_pipeline.run(spark, sf0001, scratch_dir)
+    assert calls == ["a", "b", "b"] and got.columns == ["doc_id"] and got.where("doc_id % 2 = 1").isEmpty()
