@@ -3,9 +3,10 @@
 Five stages, in order: drop toxic documents, drop exact copies, keep one of
 each group of near copies, cut passages that repeat anywhere, and pack what is
 left into sequences of 1,024 tokens. Each stage reads what the one before it
-wrote, so a failed run can start again from the last stage that finished.
+wrote. A run that is given a folder can be started again with it after a
+failure, and goes on from the last stage that finished.
 
-    corpus_pipeline.run(spark, data_dir).write.parquet("...")
+    corpus_pipeline.run(spark, data_dir, "/shared/run-7").write.parquet("...")
 
 The folder must hold the tables ``documents`` and ``labels``; the environment
 variable TOKENIZER_DIR names the folder with the tokenizer's file. An empty
@@ -14,11 +15,13 @@ table, or one that a stage empties, gives an empty result.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.llm.bpe import tokenizer_file
-from tablestats.llm.corpus import documents, stored
+from tablestats.llm.corpus import documents, shared_folder, stored_once
 from tablestats.llm.exact_dedup import drop_exact_copies
 from tablestats.llm.packing import pack
 from tablestats.llm.simhash import drop_near_copies
@@ -62,9 +65,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``data_dir``."""
-    docs = documents(spark, data_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-").lower())
+def run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of ``data_dir``.
+
+    ``work_dir`` keeps each stage's result in a folder of its own, for this input
+    only; by default a new folder beside the session's checkpoints is taken.
+    """
+    docs, work_dir = documents(spark, data_dir), work_dir or shared_folder(spark, "corpus")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = f"{work_dir}/{number}-{name.replace(' ', '-').lower()}"
+        docs = stored_once(partial(stage, spark, docs, data_dir), spark, folder)
     return docs
