@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -28,16 +29,16 @@ def test_tie_goes_to_greatest(spark):
     assert r.match == "abcz" and r.score == 0.75
 
 
-@pytest.mark.parametrize("limit", [50_000, 7])
-def test_matches_brute_force(spark, odd, limit):
+@pytest.mark.parametrize("cutoff", [0.6, 0.85])
+def test_matches_brute_force(spark, odd, cutoff):
     ratings = spark.read.parquet(f"{odd}/movie_ratings.parquet")
     titles = spark.read.parquet(f"{odd}/movie_titles.parquet")
-    got = {r.raw: (r.match, r.score) for r in fuzzy_match(ratings, "title", titles, "title", 0.6, limit).collect()}
+    got = {r.raw: (r.match, r.score) for r in fuzzy_match(ratings, "title", titles, "title", cutoff).collect()}
     vocab = sorted(set(sql_frame(odd, "SELECT title FROM movie_titles").title))
     raws = set(sql_frame(odd, "SELECT DISTINCT title FROM movie_ratings WHERE title IS NOT NULL").title)
     exp = {}
     for s in raws:
-        b, sc = brute(s, vocab)
+        b, sc = brute(s, vocab, cutoff)
         if b is not None:
             exp[s] = (b, sc)
     assert got.keys() == exp.keys()
@@ -45,6 +46,18 @@ def test_matches_brute_force(spark, odd, limit):
         assert got[k][0] == exp[k][0] and got[k][1] == pytest.approx(exp[k][1])
 
 
+@pytest.mark.parametrize("cutoff", [0.2, 0.5, 0.6, 0.75, 1.0])
+def test_short_and_repetitive_strings(spark, cutoff):
+    rng = random.Random(cutoff)
+    some = lambda n, longest: {"".join(rng.choice("aabcé ") for _ in range(rng.randint(0, longest))) for _ in range(n)}
+    vocab, raws = sorted(some(120, 7) | {"", "abcabcabc" * 3}), some(300, 9) | {"cab" * 9, "z", "a" * 500}
+    d = spark.createDataFrame([(r,) for r in raws] * 2 + [(None,)], "t string")
+    v = spark.createDataFrame([(w,) for w in vocab] * 2 + [(None,)], "w string")
+    got = {r.raw: (r.match, r.score) for r in fuzzy_match(d, "t", v, "w", cutoff).collect()}
+    assert got == {s: found for s in raws if (found := brute(s, vocab, cutoff))[0] is not None}
+    assert fuzzy_match(d, "t", v.limit(0), "w", cutoff).count() == fuzzy_match(d.limit(0), "t", v, "w", cutoff).count() == 0
+
+
 def test_average_ratings(spark, sf001):
     got = {r.title: r.rating for r in movies.average_ratings(spark, sf001).collect()}
     vocab = sorted(set(sql_frame(sf001, "SELECT title FROM movie_titles").title))
