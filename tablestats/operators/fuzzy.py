@@ -15,8 +15,8 @@ and have enough characters in common are scored, so no match is lost and the
 work follows the number of similar strings, not the product of both tables.
 
 High scores need fewer index entries. Strings are first looked up for a score
-half way between ``cutoff`` and 1; only those without such a match, for which
-everything down to ``cutoff`` counts, are looked up again.
+close to 1; only those without such a match are looked up again for lower
+scores, down to ``cutoff``.
 """
 
 from __future__ import annotations
@@ -73,13 +73,15 @@ def _indexed(strings: DataFrame, score: float, side: str) -> DataFrame:
 def _candidates(raw: DataFrame, vocabulary: DataFrame, score: float) -> DataFrame:
     """Pairs (``raw``, ``word``) that can reach ``score``, each once, with the highest score they can have."""
     left, right = _indexed(raw, score, "_l"), _indexed(vocabulary, score, "_r")
-    common = F.size(F.array_intersect("_chars_l", "_chars_r"))
-    most = 2 * common / (F.size("_chars_l") + F.size("_chars_r"))
+    common, sizes = F.size(F.array_intersect("_chars_l", "_chars_r")), [F.size("_chars_l"), F.size("_chars_r")]
+    most = 2 * common / (sizes[0] + sizes[1])
+    similar = (2 * F.least(*sizes) >= (score - 1e-9) * (sizes[0] + sizes[1])) & (most >= score - 1e-9)
     # A pair can meet under several keys; it counts under the first two rare characters that both have.
     rare = F.array_intersect("_rare_l", "_rare_r")
     first = F.when(F.size("_key") == 2, F.slice(rare, 1, 2) == F.col("_key")).otherwise(common == 1)
-    met = left.join(right, "_key").where(first).select(F.col("raw_l").alias("raw"), F.col("word_r").alias("word"), most.alias("most"))
-    return met.where(F.col("most") >= score - 1e-9)
+    right = right.withColumnRenamed("_key", "_key_r")
+    met = left.join(right, (F.col("_key") == F.col("_key_r")) & similar & first)
+    return met.select(F.col("raw_l").alias("raw"), F.col("word_r").alias("word"), most.alias("most"))
 
 
 def _best(candidates: DataFrame, score: float) -> DataFrame:
@@ -130,7 +132,7 @@ def fuzzy_match(dirty: DataFrame, column: str, vocabulary: DataFrame, vocab_colu
     # A partner is at most (2 - cutoff) / cutoff times as long.
     left = left.where(F.length("raw") <= math.floor(longest * (2 - cutoff) / cutoff + 1e-9))
     left, found = materialize(_with_characters(left, "raw", frequency)), same
-    for score in ((1 + cutoff) / 2, cutoff):
+    for score in (1 - (1 - cutoff) / 4, 1 - (1 - cutoff) / 2, cutoff):
         best = materialize(_best(_candidates(left, words, score), score))
         found = found.unionByName(best)
         left = left.join(best.select("raw"), "raw", "left_anti")
