@@ -256,7 +256,7 @@ def mined_ratings(comments: DataFrame, maximum: float = 20.0) -> DataFrame:
     rated rows are shuffled for the per-id de-duplication.
     """
     r = comments.select(
-        "id", epoch_seconds("created_utc").alias("created_utc"), first_rating("body").alias("rating")
+        "id", F.col("created_utc").try_cast("bigint").alias("created_utc"), first_rating("body").alias("rating")
     ).where(F.col("rating").isNotNull() & (F.col("rating") <= maximum))
     return r.dropDuplicates(["id"])
 

@@ -3,7 +3,7 @@ GPX export of the smoothed tracks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine
@@ -79,31 +79,32 @@ def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def gpx_lines(points: DataFrame) -> DataFrame:
     """The lines of one GPX document, one ``trk`` per track, points in seq order.
 
-    Every line is a row with a sort key (track, part, seq): the document
-    header, then per track its opening tags, points and closing tags, then
-    the footer. Sorting range-partitions the rows, so the ordered part files
-    concatenate into the document and no task holds a whole track.
+    Every line is a row with a sort key (place in the document, track, part, seq): the
+    document header, then per track its opening tags, points and closing tags,
+    then the footer. Sorting range-partitions the rows, so the ordered part
+    files concatenate into the document and no task holds a whole track.
     """
     point = F.format_string('<trkpt lat="%.8f" lon="%.8f"></trkpt>', F.col("lat"), F.col("lon"))
-    body = points.select(F.col("track_id").cast("double").alias("_t"), F.lit(1).alias("_part"), F.col("seq").cast("long").alias("_s"), point.alias("value"))
+
+    def lines(rows: DataFrame, part: int, seq: Column, value: Column) -> DataFrame:
+        return rows.select(F.lit(1).alias("_place"), F.col("track_id").alias("_t"), F.lit(part).alias("_part"), seq.cast("long").alias("_s"), value.alias("value"))
+
     tracks = points.select("track_id").distinct()
-    opens = tracks.select(F.col("track_id").cast("double").alias("_t"), F.lit(0).alias("_part"), F.lit(0).cast("long").alias("_s"), F.lit("<trk><trkseg>").alias("value"))
-    closes = tracks.select(F.col("track_id").cast("double").alias("_t"), F.lit(2).alias("_part"), F.lit(0).cast("long").alias("_s"), F.lit("</trkseg></trk>").alias("value"))
-    spark = points.sparkSession
-    edges = spark.createDataFrame(
+    edges = points.sparkSession.createDataFrame(
         [
-            (float("-inf"), 0, 0, '<?xml version="1.0" encoding="UTF-8"?>'),
-            (float("-inf"), 1, 0, '<gpx version="1.1" creator="tablestats" xmlns="http://www.topografix.com/GPX/1/1">'),
-            (float("inf"), 0, 0, "</gpx>"),
+            (0, 0, 0, 0, '<?xml version="1.0" encoding="UTF-8"?>'),
+            (0, 0, 1, 0, '<gpx version="1.1" creator="tablestats" xmlns="http://www.topografix.com/GPX/1/1">'),
+            (2, 0, 0, 0, "</gpx>"),
         ],
-        "_t double, _part int, _s long, value string",
+        "_place int, _t long, _part int, _s long, value string",
     )
-    return body.unionByName(opens).unionByName(closes).unionByName(edges)
+    opens, closes = (lines(tracks, part, F.lit(0), F.lit(tag)) for part, tag in ((0, "<trk><trkseg>"), (2, "</trkseg></trk>")))
+    return lines(points, 1, F.col("seq"), point).unionByName(opens).unionByName(closes).unionByName(edges)
 
 
 def write_gpx(points: DataFrame, out: str) -> None:
     """Write the tracks as GPX text under ``out`` (part files in name order form the document)."""
-    gpx_lines(points).orderBy("_t", "_part", "_s").select("value").write.mode("overwrite").text(out)
+    gpx_lines(points).orderBy("_place", "_t", "_part", "_s").select("value").write.mode("overwrite").text(out)
 
 
 def write_clean_tracks(spark: SparkSession, data_dir: str, out: str, chunk: int = 100_000) -> DataFrame:
