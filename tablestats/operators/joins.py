@@ -2,31 +2,20 @@
 relative-to-group-mean.
 
 ``nearest_join`` is exact without pairing every left row with every right row.
-Points become 3-D unit vectors and are bucketed into cubic cells of edge h
-(in units of the radius). Any right point within chord distance h of a left
-point lies in one of the 27 cells around the left point's cell, so a left
-point whose best candidate there is within h is resolved exactly. The others
-go to the next round with an eight times larger h; once h reaches the sphere's diameter
-every right point is a candidate. Left rows are reduced to distinct
-coordinates first, since the answer depends on nothing else, and right rows to
-the smallest id per coordinate, since only it can win a tie.
+Points become 3-D unit vectors, among which a space tree finds the nearest. Left
+rows are reduced to distinct coordinates first, since the answer depends on
+nothing else, and right rows to the smallest id per coordinate, since only it
+can win a tie.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from ..functions.geo import haversine, unit_vector
-
-_OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
-
-
-def _cells(x, y, z, h: float):
-    return [F.floor(F.col(c) / h).cast("long") for c in (x, y, z)]
+from .ranking import materialize
+from .spacetree import nearest_points
 
 
 def nearest_join(
@@ -39,89 +28,32 @@ def nearest_join(
     right_lon: str,
     radius: float,
     distance_col: str = "distance",
-    first_cell: float | None = None,
 ) -> DataFrame:
     """Attach to every left row the nearest right row by great-circle distance.
 
     No radius limit; a distance tie goes to the smallest ``right_id``. Left
     rows with a null coordinate get nulls. The right columns other than its
     coordinates are carried along; ``distance_col`` is in the unit of ``radius``.
-    The first cell edge defaults to the typical spacing of the right points,
-    sqrt(4 pi / n) on the unit sphere, so most left points resolve in the
-    first round; the answer is exact for any starting size.
     """
-    spark = left.sparkSession
-    rcols = [c for c in right.columns if c not in (right_lat, right_lon)]
-    rpts = (
+    carried = [right_id] + [c for c in right.columns if c not in (right_id, right_lat, right_lon)]
+    places = (
         right.where(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull())
         .groupBy(F.col(right_lat).alias("_rlat"), F.col(right_lon).alias("_rlon"))
-        .agg(F.min(F.struct(*[F.col(c) for c in [right_id] + [c for c in rcols if c != right_id]])).alias("_r"))
+        .agg(F.min(F.struct(*carried)).alias("_r"))
+        .withColumn("_at", F.array(*unit_vector("_rlat", "_rlon")))
     )
-    rx, ry, rz = unit_vector("_rlat", "_rlon")
-    rpts = rpts.select("_rlat", "_rlon", "_r", rx.alias("_rx"), ry.alias("_ry"), rz.alias("_rz"))
-
-    coords = (
+    wanted = (
         left.where(F.col(left_lat).isNotNull() & F.col(left_lon).isNotNull())
         .select(F.col(left_lat).alias("_llat"), F.col(left_lon).alias("_llon"))
         .distinct()
     )
-    lx, ly, lz = unit_vector("_llat", "_llon")
-    pending = coords.select("_llat", "_llon", lx.alias("_lx"), ly.alias("_ly"), lz.alias("_lz"))
-
-    if first_cell is None:
-        n_right = rpts.count()
-        first_cell = min(2.0, max(1.0 / 4096, math.sqrt(4.0 * math.pi / max(n_right, 1))))
-    resolved = []
-    cached = []
-    h = first_cell
-    while True:
-        # Once h reaches the diameter every right point is in the 27 cells.
-        final = h >= 2.0
-        rcell = rpts.select("*", *[c.alias(n) for c, n in zip(_cells("_rx", "_ry", "_rz", h), ("_cx", "_cy", "_cz"))])
-        lcell = pending.select(
-            "*",
-            F.explode(
-                F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k")) for i, j, k in _OFFSETS])
-            ).alias("_o"),
-        )
-        lc = _cells("_lx", "_ly", "_lz", h)
-        lcell = lcell.select(
-            "_llat", "_llon", "_lx", "_ly", "_lz",
-            (lc[0] + F.col("_o.i")).alias("_cx"),
-            (lc[1] + F.col("_o.j")).alias("_cy"),
-            (lc[2] + F.col("_o.k")).alias("_cz"),
-        )
-        pairs = lcell.join(rcell, ["_cx", "_cy", "_cz"])
-        chord = F.sqrt(
-            F.pow(F.col("_lx") - F.col("_rx"), 2) + F.pow(F.col("_ly") - F.col("_ry"), 2) + F.pow(F.col("_lz") - F.col("_rz"), 2)
-        )
-        dist = haversine("_llat", "_llon", "_rlat", "_rlon", radius)
-        best = pairs.groupBy("_llat", "_llon").agg(
-            F.min(F.struct(dist.alias("_d"), F.col("_r").getField(right_id).alias("_id"), chord.alias("_ch"), F.col("_r").alias("_r"))).alias("_b")
-        )
-        if final:
-            done = best
-        else:
-            # Resolved when the best candidate is within h: nothing outside the 27 cells can beat it.
-            done = best.where(F.col("_b._ch") <= h)
-        done = done.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(done)
-        resolved.append(done.select("_llat", "_llon", "_b"))
-        if final:
-            break
-        pending = pending.join(done.select("_llat", "_llon"), ["_llat", "_llon"], "left_anti").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        cached.append(pending)
-        if pending.isEmpty():
-            break
-        h = min(h * 8.0, 2.0)
-
-    answers = resolved[0]
-    for extra in resolved[1:]:
-        answers = answers.unionByName(extra)
-    right_fields = [F.col("_b._r").getField(c).alias(c) for c in [right_id] + [c for c in rcols if c != right_id]]
-    answers = answers.select("_llat", "_llon", *right_fields, F.col("_b._d").alias(distance_col))
+    wanted = materialize(wanted.withColumn("_at", F.array(*unit_vector("_llat", "_llon"))))
+    near = nearest_points(wanted.select("_at").distinct(), places).drop("_at", "_away")
+    # Places as near as rounding can tell are compared by the distance that is returned.
+    pairs = wanted.join(near, wanted["_at"] == near["_query"])
+    away = haversine("_llat", "_llon", "_rlat", "_rlon", radius)
+    best = pairs.groupBy("_llat", "_llon").agg(F.min(F.struct(away.alias("_d"), F.col("_r"))).alias("_b"))
+    answers = best.select("_llat", "_llon", *[F.col("_b._r").getField(c).alias(c) for c in carried], F.col("_b._d").alias(distance_col))
     cond = (F.col(left_lat) == F.col("_llat")) & (F.col(left_lon) == F.col("_llon"))
     return left.join(answers, cond, "left").drop("_llat", "_llon")
 

@@ -8,7 +8,6 @@ by how many copies went to training.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
@@ -17,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from .spacetree import nearest_points
+
 # Copies generated per array when distinct rows are expanded back to rows.
 _EXPAND_CHUNK = 10_000
 
@@ -127,76 +128,23 @@ def knn_classify_each(
     """``knn_classify`` for several numbers of neighbours from one search: each
     row of ``test`` once for every ``k``, with the columns ``k`` and ``predicted``.
 
-    Exact search without pairing every test row with every training row:
-    training rows are bucketed into cubic cells of edge h in feature space; a
-    test point's candidates are the rows in the 3^d cells around its own. If
-    the candidates within distance h weigh at least the largest k, the nearest are all
-    among them; otherwise the point moves to the next round with a larger h.
-    The last round uses one cell for the whole data range.
+    The search is exact and uses a space tree instead of pairing every test row
+    with every training row. Weights are whole numbers, such as copy counts. Test
+    rows with a null or NaN feature get a null.
     """
-    feats = list(features)
-    d = len(feats)
-    tr = train.where(F.col(weight) > 0).select(*[F.col(f).cast("double").alias(f"_t{i}") for i, f in enumerate(feats)], F.col(label).alias("_lab"), F.col(weight).alias("_w"))
-    tr = tr.groupBy(*[f"_t{i}" for i in range(d)], "_lab").agg(F.sum("_w").alias("_w")).persist(StorageLevel.MEMORY_AND_DISK)
-    ext = tr.agg(*[F.min(f"_t{i}") for i in range(d)], *[F.max(f"_t{i}") for i in range(d)], F.count(F.lit(1))).collect()[0]
-    lows = [ext[i] for i in range(d)]
-    span = max([ext[d + i] - ext[i] for i in range(d)] + [1e-12])
-    n_points = ext[2 * d]
-    points = (
-        test.select(*[F.col(f).cast("double").alias(f"_q{i}") for i, f in enumerate(feats)])
-        .where(F.greatest(*[F.col(f"_q{i}").isNull().cast("int") for i in range(d)]) == 0)
-        .distinct()
-    )
-    pending = points.persist(StorageLevel.MEMORY_AND_DISK)
-    h = span / max(1.0, math.floor(n_points ** (1.0 / d)))
-    offsets = [[]]
-    for _ in range(d):
-        offsets = [o + [s] for o in offsets for s in (-1, 0, 1)]
-    answers = []
-    cached = [tr, pending]
-    while True:
-        final = h >= span * 2
-        cell = lambda c, i: F.floor((F.col(c) - lows[i]) / h).cast("long")
-        tcell = tr.select("*", *[cell(f"_t{i}", i).alias(f"_c{i}") for i in range(d)])
-        shifts = F.explode(F.array(*[F.array(*[F.lit(s) for s in o]) for o in offsets])).alias("_o")
-        qcell = pending.select("*", shifts).select(
-            *[f"_q{i}" for i in range(d)], *[(cell(f"_q{i}", i) + F.col("_o")[i]).alias(f"_c{i}") for i in range(d)]
-        )
-        pairs = qcell.join(tcell, [f"_c{i}" for i in range(d)])
-        dist = F.sqrt(sum((F.col(f"_q{i}") - F.col(f"_t{i}")) ** 2 for i in range(d)))
-        pairs = pairs.select(*[f"_q{i}" for i in range(d)], "_lab", "_w", dist.alias("_d"))
-        key = [f"_q{i}" for i in range(d)]
-        w_ord = Window.partitionBy(*key).orderBy("_d", "_lab").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = pairs.withColumn("_cum", F.sum("_w").over(w_ord)).withColumn(
-            "_within", F.sum(F.when(F.col("_d") <= h, F.col("_w")).otherwise(0.0)).over(Window.partitionBy(*key))
-        )
-        if not final:
-            ranked = ranked.where(F.col("_within") >= max(ks))
-        before = F.col("_cum") - F.col("_w")
-        top = ranked.where(before < max(ks)).withColumn("_k", F.explode(F.array(*map(F.lit, ks)))).where(
-            before < F.col("_k")
-        ).withColumn("_vote", F.least(F.col("_w"), F.col("_k") - before))
-        votes = top.groupBy(*key, "_k", "_lab").agg(F.sum("_vote").alias("_v"))
-        # Highest vote; among equal votes the smallest label: order by (-vote, label).
-        win = Window.partitionBy(*key, "_k").orderBy(F.col("_v").desc(), F.col("_lab").asc())
-        chosen = votes.withColumn("_r", F.row_number().over(win)).where(F.col("_r") == 1).select(
-            *key, "_k", F.col("_lab").alias("predicted")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(chosen)
-        answers.append(chosen)
-        if final:
-            break
-        pending = pending.join(chosen.select(*key), key, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(pending)
-        if pending.isEmpty():
-            break
-        h = min(h * 4.0, span * 2)
-    found = answers[0]
-    for a in answers[1:]:
-        found = found.unionByName(a)
-    cond = [F.col(f).cast("double").eqNullSafe(F.col(f"_q{i}")) for i, f in enumerate(feats)]
+    at = F.array(*[F.col(f).cast("double") for f in features])
+    whole = F.forall(at, lambda x: x.isNotNull() & ~F.isnan(x))
+    known = train.where((F.col(weight) > 0) & whole).groupBy(at.alias("_at"), F.col(label).alias("_lab")).agg(F.sum(weight).alias("_w"))
+    pairs = nearest_points(test.where(whole).select(at.alias("_at")).distinct(), known, max(ks))
+    order = Window.partitionBy("_query").orderBy("_away", "_lab").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("_cum") - F.col("_w")
+    voting = pairs.withColumn("_cum", F.sum("_w").over(order)).withColumn("_k", F.explode(F.array(*map(F.lit, ks)))).where(before < F.col("_k"))
+    votes = voting.groupBy("_query", "_k", "_lab").agg(F.sum(F.least(F.col("_w"), F.col("_k") - before)).alias("_v"))
+    # Highest vote; among equal votes the smallest label.
+    chosen = votes.groupBy("_query", "_k").agg(F.min(F.struct((-F.col("_v")).alias("_less"), F.col("_lab").alias("predicted"))).alias("_b"))
+    chosen = chosen.select("_query", "_k", "_b.predicted")
     each = test.withColumn("k", F.explode(F.array(*map(F.lit, ks))))
-    return each.join(found, [*cond, F.col("k") == F.col("_k")], "left").drop("_k", *[f"_q{i}" for i in range(d)])
+    return each.join(chosen, (at == F.col("_query")) & (F.col("k") == F.col("_k")), "left").drop("_query", "_k")
 
 
 def linear_svm(

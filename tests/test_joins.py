@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tablestats.operators import spacetree
 from tablestats.operators.joins import nearest_join
 
 
@@ -14,8 +15,11 @@ def _haversine(lat1, lon1, lat2, lon2, r=6_371_000.0):
     return 2 * r * math.asin(math.sqrt(min(h, 1.0)))
 
 
-@pytest.mark.parametrize("first_cell", [None, 1.0 / 2048, 1.5])
-def test_nearest_matches_brute_force(spark, first_cell):
+@pytest.mark.parametrize("shard,cell", [(100_000, 256), (40, 3), (5, 1)])
+def test_nearest_matches_brute_force(spark, monkeypatch, shard, cell):
+    monkeypatch.setattr(spacetree, "SHARD", shard)
+    monkeypatch.setattr(spacetree, "SAMPLE", 100)
+    monkeypatch.setattr(spacetree, "CELL", cell)
     # Made-up places: clustered and scattered stations, two stations sharing a spot, a row without coordinates.
     rng = np.random.default_rng(11)
     stations = [(i, float(rng.uniform(-80, 80)), float(rng.uniform(-180, 180))) for i in range(60)]
@@ -25,7 +29,7 @@ def test_nearest_matches_brute_force(spark, first_cell):
     points += [(900, 49.0, -123.0), (901, 10.0, 10.0), (902, None, 5.0)]
     right = spark.createDataFrame(stations, "sid long, lat double, lon double")
     left = spark.createDataFrame(points, "pid long, plat double, plon double")
-    got = {r.pid: (r.sid, r.distance) for r in nearest_join(left, right, "plat", "plon", "sid", "lat", "lon", 6_371_000.0, first_cell=first_cell).collect()}
+    got = {r.pid: (r.sid, r.distance) for r in nearest_join(left, right, "plat", "plon", "sid", "lat", "lon", 6_371_000.0).collect()}
     assert len(got) == len(points)
     for pid, plat, plon in points:
         if plat is None:
