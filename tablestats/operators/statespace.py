@@ -18,6 +18,7 @@ series shorter than a chunk is simply processed whole.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -113,21 +114,37 @@ def smooth_array(y: np.ndarray, positions: np.ndarray, model: StateModel, g: Gai
     The first row starts the filter: at position 0 it is the model's initial
     mean (the first observation, filtered once); elsewhere it is a stand-in
     whose error the halo washes out.
+
+    The rows are cut into stretches, and each step advances all stretches at
+    once. A stretch starts a halo before its own rows, past the first gains,
+    so the steps taken grow with the square root of the number of rows.
     """
-    a = model.transition
-    n, d = y.shape
-    m = np.empty((n, d))
-    state = y[0].copy()
-    for i in range(n):
-        t = int(positions[i])
-        pred = state if i == 0 else a @ state
-        state = pred + g.k(t) @ (y[i] - pred)
-        m[i] = state
-    s = np.empty((n, d))
-    s[-1] = m[-1]
-    for i in range(n - 2, -1, -1):
-        t = int(positions[i])
-        s[i] = m[i] + g.g(t) @ (s[i + 1] - a @ m[i])
+    n, a = len(y), model.transition.T
+    length = min(max(len(g.filter_gain) + g.halo, math.isqrt(n)), n)
+    starts, halo = np.arange(0, n, length), g.halo if length < n else 0
+    kt, gt = (gain[np.minimum(positions, len(gain) - 1)] for gain in (g.filter_gain, g.smoother_gain))
+
+    m, state = np.empty_like(y), np.zeros((len(starts), y.shape[1]))
+    for step in range(-halo, length):
+        at = starts + step
+        here = np.flatnonzero((at >= 0) & (at < n))
+        i = at[here]
+        # The first row of a stretch is its own prediction.
+        before = np.where(((i == 0) | (step == -halo))[:, None], y[i], state[here] @ a)
+        state[here] = before + np.einsum("nij,nj->ni", kt[i], y[i] - before)
+        if step >= 0:
+            m[i] = state[here]
+
+    s = np.empty_like(y)
+    for step in range(length + halo - 1, -1, -1):
+        at = starts + step
+        here = np.flatnonzero(at < n)
+        i = at[here]
+        last = (i == n - 1) | (step == length + halo - 1)
+        after = np.where(last[:, None], 0, state[here] - m[i] @ a)
+        state[here] = m[i] + np.einsum("nij,nj->ni", gt[i], after)
+        if step < length:
+            s[i] = state[here]
     return s
 
 
