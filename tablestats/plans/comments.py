@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from ..functions.calendar import epoch_seconds, is_weekend, iso_week, iso_year, utc_date
-from ..functions.text import first_rating
+from ..functions.text import first_rating, words
 from ..operators import stats, summaries
 from ..operators.joins import relative_to_mean
 from ..operators.ranking import group_max_rows, materialize
@@ -326,3 +326,49 @@ FROM comments GROUP BY subreddit
 def community_score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate score quartiles per community within 1% rank error, exact n."""
     return summaries.approx_quartiles(_comments(spark, data_dir), "score", ["subreddit"], rank_error=0.01)
+
+
+# --- words that mark a community ---------------------------------------------
+
+
+def marking_words(comments: DataFrame, top: int = 10, deleted: str = "[deleted]") -> DataFrame:
+    """The ``top`` words of each community that are most over-represented against all other communities.
+
+    ``keyness`` is the log-likelihood ratio of the word's two frequencies. Everything
+    follows from one count per community and word; communities and words are
+    then added up from those counts, so no text is read twice.
+    """
+    once = comments.where(F.col("body") != deleted).select("id", "subreddit", "body").dropDuplicates(["id"])
+    found = once.select("subreddit", F.explode(words("body")).alias("word")).where("word <> ''")
+    counts = materialize(found.groupBy("subreddit", "word").agg(F.count(F.lit(1)).alias("a")))
+    here = counts.groupBy("subreddit").agg(F.sum("a").alias("c"))
+    everywhere = counts.groupBy("word").agg(F.sum("a").alias("_with"))
+    total = counts.agg(F.coalesce(F.sum("a"), F.lit(0))).first()[0]
+    both = counts.join(everywhere, "word").join(here, "subreddit")
+    both = both.withColumn("b", F.col("_with") - F.col("a")).withColumn("d", F.lit(total) - F.col("c"))
+    wide = lambda name: F.col(name).cast("decimal(19,0)")
+    more_here = both.where(wide("a") * wide("d") > wide("b") * wide("c"))
+    expected = lambda size: F.col(size) * (F.col("_with") / F.lit(total).cast("double"))
+    other = F.when(F.col("b") > 0, F.col("b") * F.ln(F.col("b") / expected("d"))).otherwise(0.0)
+    scored = more_here.withColumn("keyness", 2 * (F.col("a") * F.ln(F.col("a") / expected("c")) + other))
+    order = Window.partitionBy("subreddit").orderBy(F.desc("keyness"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("subreddit", "rank", "word", F.col("a").alias("occurrences"), "keyness")
+
+
+def community_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set each community's comments apart from all others."""
+    return marking_words(_comments(spark, data_dir))
+
+
+COMMUNITY_KEYWORDS_SQL = r"""
+WITH o AS (SELECT DISTINCT id, subreddit, body FROM comments WHERE body <> '[deleted]'),
+w AS (SELECT subreddit, unnest(regexp_split_to_array(lower(body), '[ \t\n\x0B\f\r!"#$%&''()*+,\-./:;<=>?@\[\\\]^_`{|}~]+')) AS word FROM o),
+n AS (SELECT subreddit, word, count(*) AS a FROM w WHERE word <> '' GROUP BY ALL),
+t AS (SELECT *, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY subreddit) AS c, sum(a) OVER () AS total FROM n),
+k AS (SELECT *, 2 * (a * ln(a / (c * (a + b) / total))
+             + CASE WHEN b > 0 THEN b * ln(b / ((total - c) * (a + b) / total)) ELSE 0 END) AS keyness
+      FROM t WHERE a * (total - c) > b * c),
+r AS (SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY round(keyness, 9) DESC, word) AS rank FROM k)
+SELECT subreddit, rank, word, a AS occurrences, keyness FROM r WHERE rank <= 10
+"""

@@ -129,3 +129,58 @@ SELECT hostname, min(t) AS session_start, max(t) AS session_end, count(*) AS req
        CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM v GROUP BY hostname, visit
 """
+
+
+REQUEST_PATTERN = r'^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([A-Z]+) ([^ ]+)(?: ([^ ]+))?" ([0-9]{3}) (-|[0-9]+)\z'
+
+
+def typed_requests(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Every log line as a typed request, with ``reason``: why the line can't be read, null for a sound one.
+
+    ``line`` keeps the text. User names and byte counts of '-' and an absent protocol are null.
+    """
+    part = lambda n: F.regexp_extract(column, REQUEST_PATTERN, n)
+    stamped = F.when(part(4).rlike(r"^[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"), part(4))
+    read = lines.select(
+        F.col(column).alias("line"),
+        F.col(column).rlike(REQUEST_PATTERN).alias("_whole"),
+        part(1).alias("hostname"),
+        F.nullif(part(3), F.lit("-")).alias("user_name"),
+        F.try_to_timestamp(stamped, F.lit("dd/MMM/yyyy:HH:mm:ss xx")).alias("request_time"),
+        part(5).alias("method"),
+        part(6).alias("path"),
+        F.nullif(part(7), F.lit("")).alias("protocol"),
+        part(8).try_cast("int").alias("status"),
+        part(9).alias("_bytes"),
+    )
+    size = F.nullif("_bytes", F.lit("-")).try_cast("bigint")
+    reason = (
+        F.when(~F.coalesce("_whole", F.lit(False)), "not a log line")
+        .when(F.col("request_time").isNull(), "no valid time")
+        .when((F.col("_bytes") != "-") & size.isNull(), "too many bytes")
+    )
+    return read.withColumn("bytes", size).withColumn("reason", reason).drop("_whole", "_bytes")
+
+
+def accepted_requests(lines: DataFrame) -> DataFrame:
+    """The requests of all readable lines; repeated lines stay repeated."""
+    return typed_requests(lines).where("reason IS NULL").drop("line", "reason")
+
+
+def write_access_log_table(lines: DataFrame, out: str, rejected: str) -> None:
+    """Write the requests to ``out`` and every unreadable line, with the reason, to ``rejected``; both are replaced."""
+    accepted_requests(lines).write.mode("overwrite").parquet(out)
+    typed_requests(lines).where("reason IS NOT NULL").select("line", "reason").write.mode("overwrite").parquet(rejected)
+
+
+ACCESS_LOG_TABLE_SQL = r"""
+WITH l AS (SELECT unnest(regexp_split_to_array(value, '\r\n|\r|\n')) AS line FROM access_log),
+g AS (SELECT regexp_extract(line, '^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([A-Z]+) ([^ ]+)( [^ ]+)?" ([0-9]{3}) (-|[0-9]+)$',
+                            ['host', 'ident', 'who', 'at', 'method', 'path', 'protocol', 'status', 'size']) AS g FROM l)
+SELECT g.host AS hostname, nullif(g.who, '-') AS user_name,
+       CAST(try_strptime(g.at, '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS request_time,
+       g.method AS method, g.path AS path, nullif(ltrim(g.protocol), '') AS protocol,
+       CAST(g.status AS INTEGER) AS status, TRY_CAST(nullif(g.size, '-') AS BIGINT) AS bytes
+FROM g WHERE g.host <> '' AND try_strptime(g.at, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL
+         AND (g.size = '-' OR TRY_CAST(g.size AS BIGINT) IS NOT NULL)
+"""

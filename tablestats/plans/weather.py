@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import compact_date, year_month
+from ..functions.distributions import normal_pvalue
 from ..functions.numeric import safe_ratio
 from ..operators import stats, summaries
 from ..operators.joins import nearest_join
+from ..operators.ranking import materialize
 from ..sources.files import write_csv, write_jsonl
 from ..tables import load
 
@@ -326,3 +328,52 @@ r AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY distance_km, statio
 SELECT name, population, area / 1e6 AS area_km2, population / (area / 1e6) AS density, station, distance_km, avg_tmax
 FROM r WHERE k = 1
 """
+
+
+def seasonal_trend(daily: DataFrame) -> DataFrame:
+    """Seasonal Kendall trend of each station's monthly mean of ``tmax``, from a daily table.
+
+    Values of one calendar month are compared between years only, so the seasons
+    don't matter; a station has at most as many pairs as its years allow.
+    ``slope`` is the median change in °C per decade, ``z`` and ``p_value`` test it with
+    ties taken into account. Means closer than 1e-9 count as equal.
+    """
+    monthly = daily.where("tmax IS NOT NULL").groupBy("station", F.month("date").alias("month"), F.year("date").alias("year")).agg(F.avg("tmax").alias("v"))
+    monthly = materialize(monthly)
+    other = monthly.select("station", "month", F.col("year").alias("year2"), F.col("v").alias("v2"))
+    rise = F.col("v2") - F.col("v")
+    way = F.when(F.abs(rise) < 1e-9, 0).otherwise(F.signum(rise)).cast("long")
+    pairs = monthly.join(other, ["station", "month"]).where("year <> year2").withColumn("way", way)
+    later = pairs.where("year < year2").groupBy("station").agg(
+        (10 * F.percentile(rise / (F.col("year2") - F.col("year")), F.lit(0.5))).alias("slope"), F.sum("way").alias("s")
+    )
+    # Each of t equal values has t - 1 others, so adding up (t - 1)(2t + 5) over values gives the groups' t(t - 1)(2t + 5).
+    equal = pairs.where("way = 0").groupBy("station", "month", "year").agg(F.count(F.lit(1)).alias("others"))
+    ties = equal.groupBy("station").agg(F.sum(F.col("others") * (2 * F.col("others") + 7)).alias("ties"))
+    months = monthly.groupBy("station", "month").agg(F.count(F.lit(1)).alias("n"))
+    sizes = months.groupBy("station").agg(F.sum("n").alias("months"), F.sum(F.expr("n * (n - 1) * (2 * n + 5)")).alias("all"))
+    found = sizes.join(later, "station", "left").join(ties, "station", "left")
+    variance = (F.col("all") - F.coalesce("ties", F.lit(0))) / 18
+    z = F.when(variance > 0, (F.col("s") - F.signum("s")) / F.sqrt(variance))
+    return found.select("station", "months", "slope", z.alias("z")).withColumn("p_value", normal_pvalue("z"))
+
+
+def station_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend of the monthly maximum temperature at every station, with its significance."""
+    return seasonal_trend(daily_table(load(spark, data_dir, "weather_obs")))
+
+
+STATION_WARMING_TREND_SQL = f"""
+WITH d AS ({DAILY_WEATHER_TABLE_SQL}),
+m AS (SELECT station, month(date) AS month, year(date) AS year, avg(tmax) AS v FROM d WHERE tmax IS NOT NULL GROUP BY ALL),
+p AS (SELECT a.station, (b.v - a.v) / (b.year - a.year) AS change,
+             CASE WHEN abs(b.v - a.v) < 1e-9 THEN 0 ELSE sign(b.v - a.v) END AS way
+      FROM m a JOIN m b ON a.station = b.station AND a.month = b.month AND a.year < b.year),
+q AS (SELECT station, 10 * median(change) AS slope, sum(way) AS s FROM p GROUP BY station),
+g AS (SELECT station, month, count(*) AS t FROM m GROUP BY station, month, round(v, 7)),
+c AS (SELECT station, month, sum(t) AS n, sum(t * (t - 1) * (2 * t + 5)) AS ties FROM g GROUP BY ALL),
+v AS (SELECT station, sum(n) AS months, sum(n * (n - 1) * (2 * n + 5) - ties) / 18 AS var FROM c GROUP BY station)
+SELECT station, CAST(months AS BIGINT) AS months, slope, CASE WHEN var > 0 THEN (s - sign(s)) / sqrt(var) END AS z,
+       NULL::DOUBLE AS p_value
+FROM v LEFT JOIN q USING (station)
+"""
