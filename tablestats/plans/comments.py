@@ -18,6 +18,7 @@ from ..functions.calendar import epoch_seconds, is_weekend, iso_week, iso_year,
 from ..functions.text import first_rating, words
 from ..operators import stats, summaries
 from ..operators.joins import relative_to_mean
+from ..operators.network import link_rank
 from ..operators.ranking import group_max_rows, materialize
 from ..sources.files import write_csv, write_jsonl
 from ..tables import load
@@ -372,3 +373,26 @@ k AS (SELECT *, 2 * (a * ln(a / (c * (a + b) / total))
 r AS (SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY round(keyness, 9) DESC, word) AS rank FROM k)
 SELECT subreddit, rank, word, a AS occurrences, keyness FROM r WHERE rank <= 10
 """
+
+
+# --- who is replied to --------------------------------------------------------
+
+
+def reply_links(comments: DataFrame, deleted: str = "[deleted]") -> DataFrame:
+    """``source`` answered ``target`` ``weight`` times; answers to oneself and from or to deleted accounts are left out."""
+    once = comments.select("id", "author", "parent_id").dropDuplicates(["id"]).where(F.col("author") != deleted)
+    asked = once.select(F.concat(F.lit("t1_"), F.col("id")).alias("parent_id"), F.col("author").alias("target"))
+    replies = once.where(F.col("parent_id").startswith("t1_")).join(asked, "parent_id").where("author <> target")
+    return replies.groupBy(F.col("author").alias("source"), "target").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def author_reply_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies sent and received by every author, and a rank by replies from authors who are replied to."""
+    links = materialize(reply_links(_comments(spark, data_dir)))
+    ends = F.array(
+        F.struct(F.col("source").alias("author"), F.col("weight").alias("sent"), F.lit(0).cast("long").alias("received")),
+        F.struct(F.col("target").alias("author"), F.lit(0).cast("long").alias("sent"), F.col("weight").alias("received")),
+    )
+    counts = links.select(F.inline(ends)).groupBy("author").agg(F.sum("sent").alias("replies_sent"), F.sum("received").alias("replies_received"))
+    ranks = link_rank(links).select(F.col("node").alias("author"), F.col("rank").alias("reply_rank"))
+    return counts.join(ranks, "author")
