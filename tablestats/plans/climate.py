@@ -23,6 +23,7 @@ ELEMENTS = ["tmax", "tmin", "prcp", "snow", "snwd"]
 FEATURES = [f"{e}-{m:02d}" for e in ELEMENTS for m in range(1, 13)]
 TRAIN_YEARS = (2010, 2018)
 SCORED_YEAR = 2019
+BLOCK = 64
 
 
 def station_year_climate(obs: DataFrame) -> DataFrame:
@@ -71,7 +72,10 @@ def classify_station_years(climate: DataFrame, seed: int = 7) -> DataFrame:
     The stations' mean climates are clustered into about sqrt(stations) cells,
     and a scored row is compared with the stations of its own cell, so the work
     grows far slower than the square of the stations. Only the cell centres
-    reach the Spark driver. Without training rows every prediction is null.
+    and their sizes reach the Spark driver. Without training rows every prediction is null.
+
+    The stations of a cell come in blocks of about ``BLOCK``, and a scored row keeps
+    only the nearest of each, so no pair of a row and a station is ever stored.
     """
     climate = materialize(climate)
     scored = climate.where(F.col("year") == SCORED_YEAR)
@@ -88,14 +92,24 @@ def classify_station_years(climate: DataFrame, seed: int = 7) -> DataFrame:
     known = cells.transform(stations).select("_cell", F.col("station").alias("predicted"), vector_to_array("_x").alias("_known"))
     # A centre can be left without stations; its rows go to the nearest centre that has some.
     centres = np.array(cells.clusterCenters())
-    used = np.array(sorted(r[0] for r in known.select("_cell").distinct().collect()))
+    sizes = dict(known.groupBy("_cell").count().collect())
+    used = np.array(sorted(sizes))
     nearest = [int(used[((centres[used] - c) ** 2).sum(axis=1).argmin()]) for c in centres]
     cell = F.array(*map(F.lit, nearest))[F.col("_cell")]
     rows = cells.transform(scored).select("station", "year", cell.alias("_cell"), vector_to_array("_x").alias("_own"))
-    squares = F.zip_with("_own", "_known", lambda a, b: (a - b) * (a - b))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    best = F.min(F.struct(distance.alias("distance"), "predicted")).alias("_best")
-    return rows.join(known, "_cell").groupBy("station", "year").agg(best).select("station", "year", "_best.predicted")
+    parts = F.array(*[F.lit(math.ceil(sizes.get(c, 1) / BLOCK)) for c in range(len(centres))])[F.col("_cell")]
+    part = F.pmod(F.xxhash64("predicted"), parts)
+    blocks = known.groupBy("_cell", part.alias("_part")).agg(F.collect_list(F.struct("predicted", "_known")).alias("_block"))
+
+    def away(station):
+        squares = F.zip_with("_own", station["_known"], lambda a, b: (a - b) * (a - b))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), station["predicted"].alias("predicted"))
+
+    nearest_of_block = F.array_min(F.transform("_block", away)).alias("_near")
+    # Dealt out before they are compared, the rows no longer carry their blocks when they are sorted.
+    found = rows.join(blocks, "_cell").select("station", "year", nearest_of_block).repartition("station", "year")
+    return found.groupBy("station", "year").agg(F.min("_near").alias("_best")).select("station", "year", "_best.predicted")
 
 
 def station_climate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,14 @@ def test_nearest_climate_on_few_stations(spark):
     assert {(r.station, r.year, r.predicted) for r in got} == {(s, 2019, s) for s in ("cold", "mild", "hot")}
     untrained = climate.classify_station_years(spark.createDataFrame([r for r in rows if r[1] == 2019], schema)).collect()
     assert len(untrained) == 3 and all(r.predicted is None for r in untrained)
+
+
+def test_nearest_climate_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(climate, "BLOCK", 3)
+    schema = "station string, year int, " + ", ".join(f"`{c}` double" for c in climate.FEATURES)
+    rows = [(f"s{i:02d}", y, *[float(i)] * 60) for i in range(30) for y in (2018, 2019)]
+    got = climate.classify_station_years(spark.createDataFrame(rows, schema))
+    # Whole climates must not be carried into the sort that finds the nearest station.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "zip_with" in line]
+    assert {(r.station, r.predicted) for r in got.collect()} == {(f"s{i:02d}", f"s{i:02d}") for i in range(30)}
