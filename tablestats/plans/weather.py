@@ -218,8 +218,12 @@ def write_weather_etl(obs: DataFrame, out: str) -> None:
 
 
 def weather_obs_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct observation row once, all eight columns compared, nulls equal."""
-    return load(spark, data_dir, "weather_obs").select(*OBS_COLUMNS).distinct()
+    """Each distinct observation row once, all eight columns compared, nulls equal.
+
+    Nearly all rows differ, so they are dealt out before they are compared: a
+    table of the different rows of a whole input split would save no traffic.
+    """
+    return load(spark, data_dir, "weather_obs").select(*OBS_COLUMNS).repartition(*OBS_COLUMNS).distinct()
 
 
 WEATHER_OBS_DEDUP_SQL = "SELECT DISTINCT * FROM weather_obs"

@@ -40,3 +40,13 @@ def test_monthly_pivot_matches_long_totals(spark, sf001):
     assert (rows.total.round(6) == long.groupby("station").total.sum().reindex(rows.index).astype(float)).all()
     cols = margin_totals(wide, "station", "columns").toPandas().set_index("column")
     assert (cols.total == long.groupby("month").total.sum().reindex(cols.index)).all()
+
+
+def _aggregates_before_shuffle(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    last = max(i for i, line in enumerate(plan) if "Exchange" in line)
+    return [line for line in plan[last:] if "Aggregate" in line]
+
+
+def test_different_rows_are_not_held_for_a_whole_input_split(spark, sf001):
+    assert not _aggregates_before_shuffle(weather.weather_obs_dedup(spark, sf001))
