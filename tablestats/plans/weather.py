@@ -248,10 +248,13 @@ def daily_table(obs: DataFrame) -> DataFrame:
     """One row per station and day with temperatures, precipitation and snow.
 
     An element delivered with several different values on one day gets their
-    mean, each different value taken once; repeated rows change nothing.
+    mean, each different value taken once; repeated rows change nothing. Rows are
+    dealt out by station and day first, so one shuffle serves both steps and no
+    task holds the different rows of a whole input split.
     """
     sound = rejection(obs).where(F.col("reason").isNull() & F.col("observation").isin(*DAILY_ELEMENTS))
-    once = sound.select("station", compact_date("date").alias("date"), "observation", "value").distinct()
+    values = sound.select("station", compact_date("date").alias("date"), "observation", "value")
+    once = values.repartition("station", "date").distinct()
     columns = [
         F.avg(F.when(F.col("observation") == name, F.col("value") / unit)).alias(name.lower())
         for name, unit in DAILY_ELEMENTS.items()

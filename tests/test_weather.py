@@ -50,3 +50,9 @@ def _aggregates_before_shuffle(df) -> list[str]:
 
 def test_different_rows_are_not_held_for_a_whole_input_split(spark, sf001):
     assert not _aggregates_before_shuffle(weather.weather_obs_dedup(spark, sf001))
+
+
+def test_daily_table_deals_rows_out_by_station_and_day_first(spark, sf001):
+    daily = weather.daily_weather_table(spark, sf001)
+    assert not _aggregates_before_shuffle(daily)
+    assert daily._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
