@@ -56,3 +56,11 @@ def test_daily_table_deals_rows_out_by_station_and_day_first(spark, sf001):
     daily = weather.daily_weather_table(spark, sf001)
     assert not _aggregates_before_shuffle(daily)
     assert daily._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_warming_trend_holds_no_days_of_a_whole_input_split(spark):
+    rows = [("S1", f"{y}0{m}15", "TMAX", 100 + 10 * (y - 2010), None) for y in range(2010, 2016) for m in (1, 2) for _ in range(2)]
+    obs = spark.createDataFrame(rows, "station string, date string, observation string, value long, qflag string")
+    assert not _aggregates_before_shuffle(weather.daily_table(obs))
+    (trend,) = weather.seasonal_trend(weather.daily_table(obs)).collect()
+    assert trend.months == 12 and abs(trend.slope - 10.0) < 1e-9
