@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -20,6 +22,8 @@ from .spacetree import nearest_points
 
 # Copies generated per array when distinct rows are expanded back to rows.
 _EXPAND_CHUNK = 10_000
+# Training rows that one task of a fit takes.
+_FIT_ROWS = 20_000
 
 
 def _uniform(seed: int, cols: Sequence[str]):
@@ -158,140 +162,133 @@ def linear_svm(
 ) -> DataFrame:
     """Multiclass linear SVM by one-against-one voting; adds ``predicted``.
 
+    A test row gets one vote per pair of classes; the most votes win, ties go to
+    the smallest label. See ``linear_svm_each`` for the fit.
+    """
+    return linear_svm_each(train, test, features, label, [c], weight, max_iter).drop("c")
+
+
+def _margin_sums(labels: int, theta: np.ndarray, direction: np.ndarray, grid: np.ndarray):
+    """Per task, one row of sums for each cost, pair of classes and step of ``grid`` along ``direction``.
+
+    The sums are the loss and the Newton system of the rows inside the margin. ``theta`` and
+    ``direction`` hold one classifier for each cost and pair.
+    """
+    m = theta.shape[2]
+    upper = np.triu_indices(m)
+
+    def run(batches):
+        sums = np.zeros((*theta.shape[:2], len(grid), 1 + len(upper[0]) + m))
+        for pdf in batches:
+            own, w = pdf["_li"].to_numpy(), pdf["_w"].to_numpy(dtype=float)
+            at = np.column_stack([*np.stack(pdf["_at"].to_numpy()).T, np.ones(len(pdf))]) if len(pdf) else np.zeros((0, m))
+            for a in np.unique(own):
+                z, weights = at[own == a], w[own == a, None]
+                square = z[:, upper[0]] * z[:, upper[1]]
+                for b in range(labels):
+                    if a == b:
+                        continue
+                    pair, y = min(a, b) * labels + max(a, b), 1.0 if a > b else -1.0
+                    for i in range(len(theta)):
+                        gap = np.maximum(1.0 - y * (z @ theta[i, pair])[:, None] - y * (z @ direction[i, pair])[:, None] * grid, 0.0)
+                        inside = np.where(gap > 0, weights, 0.0)
+                        sums[i, pair, :, 0] += (inside * gap * gap).sum(0)
+                        sums[i, pair, :, 1 : 1 + len(upper[0])] += inside.T @ square
+                        sums[i, pair, :, 1 + len(upper[0]) :] += y * (inside.T @ z)
+        places = np.argwhere(sums.any(3))
+        yield pd.DataFrame({"_i": places[:, 0], "_p": places[:, 1], "_k": places[:, 2], "_s": list(sums[tuple(places.T)])})
+
+    return run
+
+
+def linear_svm_each(
+    train: DataFrame,
+    test: DataFrame,
+    features: Sequence[str],
+    label: str,
+    costs: Sequence[float],
+    weight: str = "weight",
+    max_iter: int = 30,
+) -> DataFrame:
+    """``linear_svm`` for several costs, fitted together: each row of ``test`` once
+    for every cost, with the columns ``c`` and ``predicted``.
+
     Every class pair (a, b) gets a soft-margin linear classifier minimising
     ½|w|² + C Σ weight · max(0, 1 - y (w·x + w0))² (the squared-hinge SVM),
-    y = +1 for b and -1 for a. All pair models are fitted together by the
-    finite Newton method: one Spark aggregate per iteration gathers, for each
-    pair, the weighted second moments of the rows inside the margin, and the
-    driver solves one (d+1)×(d+1) system per pair. The shuffle carries one
-    partial sum per pair and task, whatever the number of rows.
-
-    A test row gets one vote per pair; the most votes win, ties go to the
-    smallest label.
+    y = +1 for b and -1 for a. All pair models of all costs are fitted together by
+    the finite Newton method: one pass over the rows per iteration gathers, for each
+    model, the weighted second moments of the rows inside the margin, and the
+    driver solves one (d+1)×(d+1) system per model. The shuffle carries one
+    partial sum per model and task, whatever the number of rows.
     """
-    import numpy as np
-
     labels = _label_index(train, label)
-    n_lab = len(labels)
-    d = len(features)
-    z = [F.col(f).cast("double") for f in features] + [F.lit(1.0)]
+    n_lab, m = len(labels), len(features) + 1
+    at = F.array(*[F.col(f).cast("double") for f in features])
+    whole = F.forall(at, lambda x: x.isNotNull())
     lab_idx = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(label)).cast("int") - 1
-    rows = train.where(F.col(weight) > 0).select(
-        *[e.alias(f"_z{i}") for i, e in enumerate(z)], lab_idx.alias("_li"), F.col(weight).cast("double").alias("_w")
-    )
-    rows = rows.where(F.greatest(*[F.col(f"_z{i}").isNull().cast("int") for i in range(d)]) == 0)
-    # Each row belongs to the n_lab - 1 pairs of its class: pair id a * n_lab + b, a < b.
-    other = F.explode(F.sequence(F.lit(0), F.lit(n_lab - 1))).alias("_o")
-    paired = rows.select("*", other).where(F.col("_o") != F.col("_li"))
-    paired = paired.select(
-        *[f"_z{i}" for i in range(d + 1)], "_w",
-        (F.least("_li", "_o") * n_lab + F.greatest("_li", "_o")).alias("_p"),
-        F.when(F.col("_li") > F.col("_o"), 1.0).otherwise(-1.0).alias("_y"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    pairs = [(i, j) for i in range(n_lab) for j in range(i + 1, n_lab)]
-    m = d + 1
-    theta = {a * n_lab + b: np.zeros(m) for a, b in pairs}
+    rows = train.where((F.col(weight) > 0) & whole).select(at.alias("_at"), lab_idx.alias("_li"), F.col(weight).cast("double").alias("_w"))
+    # Every pass starts one Python task per part, so small tables stay in few.
+    rows = rows.coalesce(rows.count() // _FIT_ROWS + 1).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = [a * n_lab + b for a in range(n_lab) for b in range(a + 1, n_lab)]
+    theta = np.zeros((len(costs), n_lab * n_lab, m))
+    direction = np.zeros_like(theta)
     reg = np.eye(m)
-    reg[d, d] = 1e-9  # the intercept is not penalised; a tiny ridge keeps the system solvable
-    steps = [0.5**k for k in range(10)]
-
-    n_stats = 1 + m * (m + 1) // 2 + m
-    stat_cols = [f"_c{j}" for j in range(n_stats)]
-    upper = [(i, j) for i in range(m) for j in range(i, m)]
-
-    def partial_sums(theta_arr: np.ndarray, dir_arr: np.ndarray, grid: list[float]):
-        """Per task: for each pair and candidate step, the objective and the
-        Newton system of the rows inside the margin, as one row of sums."""
-
-        def run(batches):
-            import pandas as pd
-
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                pid = pdf["_p"].to_numpy()
-                z = pdf[[f"_z{i}" for i in range(m)]].to_numpy(dtype=float)
-                w = pdf["_w"].to_numpy(dtype=float)
-                y = pdf["_y"].to_numpy(dtype=float)
-                m0 = y * np.einsum("ij,ij->i", theta_arr[pid], z)
-                md = y * np.einsum("ij,ij->i", dir_arr[pid], z)
-                feats = np.column_stack([z[:, i] * z[:, j] for i, j in upper] + [y[:, None] * z])
-                uniq, inv = np.unique(pid, return_inverse=True)
-                frames = []
-                for k, st in enumerate(grid):
-                    gap = 1.0 - m0 - st * md
-                    wi = np.where(gap > 0, w, 0.0)
-                    vals = np.column_stack([wi * gap * gap, wi[:, None] * feats])
-                    sums = np.zeros((len(uniq), n_stats))
-                    np.add.at(sums, inv, vals)
-                    f = pd.DataFrame(sums, columns=stat_cols)
-                    f.insert(0, "_k", k)
-                    f.insert(0, "_p", uniq.astype("int64"))
-                    frames.append(f)
-                yield pd.concat(frames, ignore_index=True)
-
-        return run
-
-    out_schema = "_p long, _k int, " + ", ".join(f"{c} double" for c in stat_cols)
-
-    def solve(r):
-        s_mat = np.zeros((m, m))
-        t_vec = np.zeros(m)
-        if r is not None:
-            for idx, (i, j) in enumerate(upper):
-                s_mat[i, j] = s_mat[j, i] = r[1 + idx]
-            t_vec[:] = r[1 + len(upper):]
-        return np.linalg.solve(reg + 2.0 * c * s_mat, 2.0 * c * t_vec)
+    reg[-1, -1] = 1e-9  # the intercept is not penalised; a tiny ridge keeps the system solvable
+    upper = np.triu_indices(m)
+    steps = 0.5 ** np.arange(10)
 
     # Each iteration is one pass: for every candidate step along the current
     # direction it sums the objective and the Newton system of the rows inside
     # the margin there; the best step is taken and its system gives the next
     # direction. The first pass, with no direction yet, is plain least squares.
-    direction = {p: np.zeros(m) for p in theta}
-    cells = n_lab * n_lab
+    # A cost whose models no longer change is done.
+    going = list(range(len(costs)))
     for it in range(max_iter + 1):
-        grid = steps if it > 0 else [1.0]
-        theta_arr = np.zeros((cells, m))
-        dir_arr = np.zeros((cells, m))
-        for p in theta:
-            theta_arr[p] = theta[p]
-            dir_arr[p] = direction[p]
-        partial = paired.mapInPandas(partial_sums(theta_arr, dir_arr, grid), out_schema)
-        totals = partial.groupBy("_p", "_k").agg(*[F.sum(c).alias(c) for c in stat_cols]).collect()
-        got: dict[int, dict[int, list[float]]] = {}
+        grid = steps if it > 0 else np.ones(1)
+        partial = rows.mapInPandas(_margin_sums(n_lab, theta[going], direction[going], grid), "_i long, _p long, _k long, _s array<double>")
+        size = 1 + len(upper[0]) + m
+        totals = partial.groupBy("_i", "_p", "_k").agg(*[F.sum(F.col("_s")[j]).alias(f"_s{j}") for j in range(size)]).collect()
+        sums = np.zeros((len(going), n_lab * n_lab, len(grid), size))
         for r in totals:
-            got.setdefault(r["_p"], {})[r["_k"]] = [r[c] for c in stat_cols]
-        change = 0.0
-        for p in theta:
-            per_step = got.get(p, {})
-            best, best_f = 0, None
-            for k, st in enumerate(grid):
-                cand = theta[p] + st * direction[p]
-                loss = per_step[k][0] if k in per_step else 0.0
-                f = 0.5 * float(cand @ reg @ cand) + c * loss
-                if best_f is None or f < best_f:
-                    best, best_f = k, f
-            theta[p] = theta[p] + grid[best] * direction[p]
-            direction[p] = solve(per_step.get(best)) - theta[p]
-            change = max(change, float(np.max(np.abs(direction[p]))) / (1.0 + float(np.max(np.abs(theta[p])))))
-        if change < 1e-7:
+            sums[r["_i"], r["_p"], r["_k"]] = r[3:]
+        left = []
+        for i, found in zip(going, sums):
+            change = 0.0
+            for p in pairs:
+                tried = theta[i, p] + grid[:, None] * direction[i, p]
+                best = int(np.argmin(0.5 * np.einsum("ki,ij,kj->k", tried, reg, tried) + costs[i] * found[p, :, 0]))
+                theta[i, p] = tried[best]
+                second = np.zeros((m, m))
+                second[upper] = found[p, best, 1 : 1 + len(upper[0])]
+                second = np.triu(second) + np.triu(second, 1).T
+                first = found[p, best, 1 + len(upper[0]) :]
+                direction[i, p] = np.linalg.solve(reg + 2.0 * costs[i] * second, 2.0 * costs[i] * first) - theta[i, p]
+                change = max(change, float(np.abs(direction[i, p]).max()) / (1.0 + float(np.abs(theta[i, p]).max())))
+            if change >= 1e-7:
+                left.append(i)
+        going = left
+        if not going:
             break
-    paired.unpersist()
-    feats = [F.col(f).cast("double") for f in features]
-    votes = []
-    for a, b in pairs:
-        t = theta[a * n_lab + b]
-        score = sum(float(t[i]) * feats[i] for i in range(d)) + float(t[d])
-        votes.append(F.when(score > 0, F.lit(labels[b])).otherwise(F.lit(labels[a])))
-    # Vote counts per label, then the label with most votes (smallest on a tie).
-    tally = F.array(*[
-        F.struct(
-            (F.lit(0) - sum(F.when(v == F.lit(lab), 1).otherwise(0) for v in votes)).alias("neg_votes"),
-            F.lit(lab).alias("label"),
-        )
-        for lab in labels
-    ])
-    return test.withColumn("predicted", F.array_min(tally)["label"])
+    rows.unpersist()
+
+    lower, higher = np.array(pairs, int) // max(n_lab, 1), np.array(pairs, int) % max(n_lab, 1)
+    for_higher = np.eye(n_lab)[higher] - np.eye(n_lab)[lower]
+    for_lower = np.eye(n_lab)[lower].sum(0)
+    models = theta[:, pairs]
+
+    @F.pandas_udf("array<int>")
+    def winners(points: pd.Series) -> pd.Series:
+        """For each cost, the index of the label with most votes, the smallest on a tie."""
+        z = np.column_stack([*np.stack(points.to_numpy()).T, np.ones(len(points))])
+        votes = [(~(z @ model.T <= 0)) @ for_higher + for_lower for model in models]
+        return pd.Series(list(np.stack([v.argmax(1) for v in votes], axis=1).astype(np.int32)))
+
+    # A row without a feature has no side of any margin: all its votes go to the smaller labels.
+    known = F.transform(at, lambda x: F.coalesce(x, F.lit(0.0)))
+    names = F.array(*[F.lit(x) for x in labels])
+    each = test.withColumn("_won", winners(known)).select("*", F.posexplode("_won").alias("_i", "_best"))
+    best = F.when(whole, F.col("_best")).otherwise(0)
+    return each.withColumn("c", F.array(*[F.lit(float(c)) for c in costs])[F.col("_i")]).withColumn("predicted", names[best]).drop("_won", "_i", "_best")
 
 
 def accuracy(df: DataFrame, label: str, predicted: str = "predicted") -> DataFrame:

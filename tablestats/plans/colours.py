@@ -134,15 +134,14 @@ def colour_model_grid(
     """Held-out accuracy of nearest-neighbour and linear SVM classifiers over all
     searched settings, on RGB and LAB features of one shared split.
 
-    One neighbour search serves all numbers of neighbours.
+    One neighbour search serves all numbers of neighbours, and one fit all costs.
     """
     train, tst = _prepared(spark, data_dir)
     tst = tst.select("Label", "weight", *RGB, *LAB)
     fits = []
     for name, features in (("rgb", RGB), ("lab", LAB)):
         fits.append((name, "knn", lambda f=features: models.knn_classify_each(train, tst, f, "Label", neighbours)))
-        for c in costs:
-            fits.append((name, "svm", lambda f=features, c=c: models.linear_svm(train, tst, f, "Label", c).withColumn("k", F.lit(c))))
+        fits.append((name, "svm", lambda f=features: models.linear_svm_each(train, tst, f, "Label", costs).withColumnRenamed("c", "k")))
     with ThreadPoolExecutor(max_workers=len(fits)) as pool:
         fitted = list(pool.map(lambda fit: fit[2](), fits))
     hit = F.when(F.col("predicted") == F.col("Label"), F.col("weight")).otherwise(0.0)

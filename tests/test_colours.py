@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablestats.functions.colour import lab_from_rgb
 from tablestats.operators import models
@@ -82,3 +83,23 @@ def test_classifier_quality(spark, sf001, query):
     assert list(out.columns) == ["R", "G", "B", "Label", "predicted"]
     assert set(out.predicted) <= labels
     assert (out.predicted == out.Label).mean() >= 0.6
+
+
+def test_costs_fitted_together_predict_as_alone(spark):
+    at = np.random.default_rng(3).random((600, 2))
+    rows = [(i, float(x), float(y), "abc"[int(x + y > 0.7) + int(x + 0.1 * (i % 5) > 0.9)], 1.0) for i, (x, y) in enumerate(at)]
+    samples = spark.createDataFrame(rows, "i long, x double, y double, name string, weight double").persist()
+    costs = [0.01, 1.0, 100.0]
+    each = models.linear_svm_each(samples, samples, ["x", "y"], "name", costs)
+    columns = ["i", "predicted"]
+    for c in costs:
+        alone = models.linear_svm(samples, samples, ["x", "y"], "name", c)
+        assert_same_rows(each.where(F.col("c") == c).select(*columns), alone.select(*columns).toPandas())
+
+
+def test_separable_classes_and_a_missing_feature(spark):
+    rows = [(float(x), float(y), "near" if x + y < 9 else "far", 1.0) for x in range(10) for y in range(10) if x + y != 9]
+    train = spark.createDataFrame(rows, "x double, y double, name string, weight double")
+    test = train.unionByName(spark.createDataFrame([(None, 1.0, "far", 1.0)], train.schema))
+    found = models.linear_svm_each(train, test, ["x", "y"], "name", [1.0, 1000.0]).collect()
+    assert len(found) == 2 * (len(rows) + 1) and all(r.predicted == r.name for r in found)
