@@ -244,20 +244,20 @@ def rejection(obs: DataFrame) -> DataFrame:
     )
 
 
-def daily_table(obs: DataFrame) -> DataFrame:
-    """One row per station and day with temperatures, precipitation and snow.
+def daily_table(obs: DataFrame, elements: dict[str, float] = DAILY_ELEMENTS) -> DataFrame:
+    """One row per station and day with temperatures, precipitation and snow, or those ``elements`` asked for.
 
     An element delivered with several different values on one day gets their
     mean, each different value taken once; repeated rows change nothing. Rows are
     dealt out by station and day first, so one shuffle serves both steps and no
     task holds the different rows of a whole input split.
     """
-    sound = rejection(obs).where(F.col("reason").isNull() & F.col("observation").isin(*DAILY_ELEMENTS))
+    sound = rejection(obs).where(F.col("reason").isNull() & F.col("observation").isin(*elements))
     values = sound.select("station", compact_date("date").alias("date"), "observation", "value")
     once = values.repartition("station", "date").distinct()
     columns = [
         F.avg(F.when(F.col("observation") == name, F.col("value") / unit)).alias(name.lower())
-        for name, unit in DAILY_ELEMENTS.items()
+        for name, unit in elements.items()
     ]
     return once.groupBy("station", "date").agg(*columns)
 
@@ -365,9 +365,14 @@ def seasonal_trend(daily: DataFrame) -> DataFrame:
     return found.select("station", "months", "slope", z.alias("z")).withColumn("p_value", normal_pvalue("z"))
 
 
+def daily_maxima(obs: DataFrame) -> DataFrame:
+    """The maximum temperatures of ``daily_table``; other elements are never dealt out."""
+    return daily_table(obs, {"TMAX": DAILY_ELEMENTS["TMAX"]})
+
+
 def station_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend of the monthly maximum temperature at every station, with its significance."""
-    return seasonal_trend(daily_table(load(spark, data_dir, "weather_obs")))
+    return seasonal_trend(daily_maxima(load(spark, data_dir, "weather_obs")))
 
 
 STATION_WARMING_TREND_SQL = f"""

@@ -64,3 +64,12 @@ def test_warming_trend_holds_no_days_of_a_whole_input_split(spark):
     assert not _aggregates_before_shuffle(weather.daily_table(obs))
     (trend,) = weather.seasonal_trend(weather.daily_table(obs)).collect()
     assert trend.months == 12 and abs(trend.slope - 10.0) < 1e-9
+
+
+def test_warming_trend_deals_out_maxima_only(spark):
+    rows = [("S1", f"201001{d:02}", e, v, None) for d in range(1, 20) for e in ("TMAX", "PRCP") for v in (d, d, 3)] + [("S2", "20100101", "PRCP", 1, None)]
+    obs = spark.createDataFrame(rows, "station string, date string, observation string, value long, qflag string")
+    maxima = weather.daily_maxima(obs)
+    assert "PRCP" not in maxima._jdf.queryExecution().optimizedPlan().toString()
+    whole = weather.daily_table(obs).where("tmax IS NOT NULL").select("station", "date", "tmax")
+    assert_same_rows(maxima, whole.toPandas())
