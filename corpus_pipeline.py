@@ -46,8 +46,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, less the passages of 400 bytes or more that occur elsewhere too."""
-    cut = cut_repeats(docs)
+    """All documents, less the passages of over 50 words, or of 400 bytes or more, that occur elsewhere too."""
+    cut = cut_repeats(docs, words=50)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +48,20 @@ def test_run_goes_on_after_a_failure(spark, sf0001, scratch_dir, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [keep("a"), keep("b")])
     got = corpus_pipeline.run(spark, sf0001, scratch_dir)
     assert calls == ["a", "b", "b"] and got.columns == ["doc_id"] and got.where("doc_id % 2 = 1").isEmpty()
+
+
+def test_passages_of_over_fifty_words_are_cut(spark):
+    rng = np.random.default_rng(5)
+
+    def words(n, longest):
+        return " ".join("".join(rng.choice(list("abcdefghij"), rng.integers(1, longest + 1))) for _ in range(n))
+
+    # Invented words, all passages under 400 bytes; with the two signs around it, the last has 50 words and stays.
+    usual, tiny, few = words(49, 7), words(49, 1), words(48, 7)
+    assert max(map(len, (usual, tiny, few))) < 390
+    passages = [usual, usual, tiny, tiny, few, few]
+    texts = [f"{words(30, 7)}{i} = {passage} = {i}{words(30, 7)}" for i, passage in enumerate(passages)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = dict(corpus_pipeline.without_repeated_passages(spark, docs, "").collect())
+    expected = [t.replace(f" = {usual} = ", "").replace(f" = {tiny} = ", "") for t in texts]
+    assert [left[i] for i in range(6)] == expected
