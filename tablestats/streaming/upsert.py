@@ -14,11 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PREFIX = "v="
+_NEW = "_ts_new"
+_TOUCHED = "_ts_touched"
 
 
 class VersionedTable:
@@ -55,13 +57,18 @@ class VersionedTable:
         return spark.read.schema(self.schema).parquet(f"{self.path}/{_PREFIX}{vs[-1]:012d}")
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """New version: the current rows whose keys are not in ``rows``, plus ``rows``."""
+        """New version: the current rows whose keys are not in ``rows``, plus ``rows``.
+
+        ``rows`` is read once: reading a micro-batch again would restore and save its state again.
+        """
         spark = rows.sparkSession
-        cur = self.read(spark, before=batch_id)
-        changed = rows.select(*self.keys).distinct()
-        cond = [cur[k].eqNullSafe(changed[k]) for k in self.keys]
-        kept = cur.join(changed, cond, "left_anti")
-        new = kept.unionByName(rows.select(*[f.name for f in self.schema.fields]))
+        new = rows.select(*self.schema.names)
+        if any(v < batch_id for v in self.versions(spark)):
+            # An aggregate by the same keys is already partitioned by them, so only the current rows are shuffled.
+            cur = self.read(spark, before=batch_id).repartition(*self.keys).withColumn(_NEW, F.lit(False))
+            both = cur.unionByName(new.repartition(*self.keys).withColumn(_NEW, F.lit(True)))
+            touched = F.max(_NEW).over(Window.partitionBy(*self.keys))
+            new = both.withColumn(_TOUCHED, touched).where(F.col(_NEW) == F.col(_TOUCHED)).drop(_NEW, _TOUCHED)
         new.write.mode("overwrite").parquet(f"{self.path}/{_PREFIX}{batch_id:012d}")
         if batch_id not in self._written:
             self._written.append(batch_id)
