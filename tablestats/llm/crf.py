@@ -116,7 +116,7 @@ class Crf:
     def scores(self, features: np.ndarray) -> np.ndarray:
         out = np.zeros((len(features), self.weights.shape[1]), np.float32)
         for k in range(features.shape[1]):
-            out += self.weights[features[:, k]]
+            out += self.weights.take(features[:, k], axis=0)
         return out
 
     def forward_backward(
@@ -171,7 +171,7 @@ class AdaGrad:
 
     def step(self, features: np.ndarray, gradient: np.ndarray, moves: np.ndarray) -> None:
         """Ascend along the gradient of the words' scores and of the transitions."""
-        for label in range(gradient.shape[1]):
+        for label in np.flatnonzero(gradient.any(axis=0)):
             spread = np.repeat(gradient[:, label], features.shape[1])
             g = np.bincount(features.ravel(), spread, minlength=TABLE)
             at = np.flatnonzero((g != 0) & self.learned)

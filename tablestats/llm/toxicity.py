@@ -13,6 +13,8 @@ toxic word and score 0. Without labelled documents of both kinds every score is
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.llm.corpus import documents, id_and_text, map_slices, slices
-from tablestats.llm.crf import AdaGrad, Chains, Crf, shared_features, words_in_parts, words_of
+from tablestats.llm.crf import AdaGrad, Chains, Crf, Words, shared_features, words_in_parts, words_of
 from tablestats.llm.samples import crc32_of_id, labelled_sample
 from tablestats.tables import load
 
@@ -64,26 +66,39 @@ def fit(sample: list[tuple[str, object]], steps: int = 360, batch: int = 100, se
     return crf
 
 
-def score_texts(crf: Crf | None, texts: list[str]) -> np.ndarray:
-    """Probability that a text has a toxic word."""
+@dataclass
+class Tagged:
+    """Texts with their words, how likely each word is toxic, and per text minus the log probability that none is."""
+
+    texts: list[str]
+    words: Words
+    toxic: np.ndarray
+    log_z: np.ndarray
+
+
+def tag(crf: Crf | None, texts: list[str]) -> Tagged:
+    """Find and tag the words of ``texts``; without a field no text has any."""
     if crf is None:
-        return np.zeros(len(texts))
+        return Tagged(texts, words_of([]), np.zeros(0), np.zeros(len(texts)))
     words = words_of(texts)
-    return 1 - np.exp(-_document_log_z(crf, words.features, words.text, len(texts))[0])
+    log_z, marginal, _, _ = _document_log_z(crf, words.features, words.text, len(texts))
+    return Tagged(texts, words, marginal, log_z)
 
 
-def toxic_words(crf: Crf | None, texts: list[str], least: float = 0.5) -> list[list[dict]]:
+def score_texts(tagged: Tagged) -> np.ndarray:
+    """Probability that a text has a toxic word."""
+    return 1 - np.exp(-tagged.log_z)
+
+
+def toxic_words(tagged: Tagged, least: float = 0.5) -> list[list[dict]]:
     """Per text, its toxic words: first character, character after the last, and probability."""
+    texts, words = tagged.texts, tagged.words
     found: list[list[dict]] = [[] for _ in texts]
-    if crf is None:
-        return found
-    words = words_of(texts)
-    _, marginal, _, _ = _document_log_z(crf, words.features, words.text, len(texts))
-    for i in np.flatnonzero(marginal >= least):
+    for i in np.flatnonzero(tagged.toxic >= least):
         raw, a, b = texts[words.text[i]].encode("utf-8", "replace"), words.start[i], words.end[i]
         start = len(raw[:a].decode("utf-8", "replace"))
         end = start + len(raw[a:b].decode("utf-8", "replace"))
-        found[words.text[i]].append({"start": start, "end": end, "probability": float(marginal[i])})
+        found[words.text[i]].append({"start": start, "end": end, "probability": float(tagged.toxic[i])})
     return found
 
 
@@ -100,12 +115,12 @@ def score(docs: DataFrame, crf: Crf | None, id_col: str = "doc_id", text_col: st
     shared = docs.sparkSession.sparkContext.broadcast(crf)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = batch.column("text").to_pylist()
+        tagged = tag(shared.value, batch.column("text").to_pylist())
         spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
         columns = {
             "doc_id": batch.column("doc_id"),
-            "score": pa.array(score_texts(shared.value, texts)),
-            "toxic_words": pa.array(toxic_words(shared.value, texts), spans),
+            "score": pa.array(score_texts(tagged)),
+            "toxic_words": pa.array(toxic_words(tagged), spans),
         }
         return pa.RecordBatch.from_pydict(columns)
 
@@ -123,7 +138,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> Da
     @F.pandas_udf("double")
     def toxicity(texts: pd.Series) -> pd.Series:
         parts = slices(pa.record_batch([pa.array(texts, pa.string())], ["text"]))
-        return pd.Series(np.concatenate([score_texts(shared.value, p.column("text").to_pylist()) for p in parts]))
+        return pd.Series(np.concatenate([score_texts(tag(shared.value, p.column("text").to_pylist())) for p in parts]))
 
     return docs.where(toxicity(F.coalesce("text", F.lit(""))) < threshold)
 

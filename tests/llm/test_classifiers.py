@@ -75,6 +75,22 @@ def test_toxic_words_and_odd_rows(spark):
     assert toxicity.drop_toxic(docs.limit(0), labels).count() == 0
 
 
+def test_words_are_found_once_for_scores_and_spans(spark, monkeypatch):
+    # Made-up insults for the test.
+    texts = ["you GRUMPF now", "", "you friend now", "été GRUMPF"]
+    model = toxicity.fit([(f"{w} {i % 7}", w == "GRUMPF") for i in range(200) for w in ("GRUMPF", "friend")])
+    found = []
+    words_of = toxicity.words_of
+    monkeypatch.setattr(toxicity, "words_of", lambda some: found.append(some) or words_of(some))
+    monkeypatch.setattr(toxicity, "map_slices", lambda rows, run, schema: run(rows.orderBy("doc_id").toArrow().to_batches()[0]))
+    got = toxicity.score(docs_of(spark, texts), model)
+    assert found == [texts]
+    assert [len(spans) for spans in got.column("toxic_words").to_pylist()] == [1, 0, 0, 1]
+    assert [p > 0.7 for p in got.column("score").to_pylist()] == [True, False, False, True]
+    bare = toxicity.score(docs_of(spark, texts), None)
+    assert bare.column("score").to_pylist() == [0] * 4 and bare.column("toxic_words").to_pylist() == [[]] * 4
+
+
 def test_few_labels_are_ranked_for_a_sample(spark):
     labels = spark.range(200_000).selectExpr("id as doc_id", "id % 100 = 0 as label")
     ranked = first_by_hash(labels, 1500)
