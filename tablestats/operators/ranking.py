host_sessions: read the log once and number visits without joins

Symptom: host_sessions parsed the log twice and moved its rows through many shuffles: to find each slot's earlier request, to number the visits, and to subtract a starting count for each host.
Evidence: on 700,000 log lines (0.01 GB) it read 1,400,000 rows and wrote 108 MB of shuffle; the plan had 14 exchanges, 11 sorts and 2 sort-merge joins.
Fix: a window over short stretches of a host's slots finds the earlier request, which still spreads a busy host over tasks. running_sum_within sums each group inside its range partitions and adds, from a broadcast of at most one row per partition, what a group had in earlier ones. Running sums of negative values, which came out wrong across partitions, are now right.
Effect: at 1 GB of input CPU 589 -> 366 s, shuffle 1.03 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.13 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 319 -> 159 MB; at 6 GB of input CPU 2069 -> 1148 s, shuffle 5.33 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 0.76 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 557 -> 441 s, shuffle 1.03 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.13 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 319 -> 159 MB.

@@ -47,10 +47,10 @@ def _range_sorted(df: DataFrame, order: Sequence[Column], partitions: int | None
     return ranged.withColumn(_PART, F.spark_partition_id())
 
 
-def _offsets(per_part: DataFrame, value: str) -> DataFrame:
-    """Exclusive prefix sums of ``value`` over partition ids (one row per partition)."""
-    w = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    return per_part.select(_PART, F.coalesce(F.sum(value).over(w), F.lit(0)).alias("_ts_offset"))
+def _offsets(per_part: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
+    """Exclusive prefix sums of ``value`` over partition ids, for each ``within`` group apart."""
+    w = Window.partitionBy(*within).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    return per_part.select(_PART, *within, F.coalesce(F.sum(value).over(w), F.lit(0)).alias("_ts_offset"))
 
 
 def global_rank(
@@ -81,22 +81,25 @@ def running_sum(
     value: str,
     out_col: str,
     partitions: int | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add the inclusive running sum of ``value`` in ``order`` over the whole table.
 
     Rows that tie in ``order`` are summed in an arbitrary order among
-    themselves; pass a total order for a deterministic result.
+    themselves; pass a total order for a deterministic result. With ``within``,
+    the columns that ``order`` begins with, each of their groups has its own sum.
     """
     ranged = _range_sorted(df, order, partitions)
-    w = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(_PART, *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_ts_local_sum", F.sum(value).over(w))
-    totals = local.groupBy(_PART).agg(F.max("_ts_local_sum").alias("_ts_part_sum"))
-    offsets = _offsets(totals, "_ts_part_sum")
-    return (
-        local.join(F.broadcast(offsets), _PART)
-        .withColumn(out_col, F.col("_ts_offset") + F.col("_ts_local_sum"))
-        .drop(_PART, "_ts_local_sum", "_ts_offset")
-    )
+    totals = ranged.groupBy(_PART, *within).agg(F.sum(value).alias("_ts_part_sum"))
+    # Only the first group of a range can have begun in an earlier one, so there is at most one offset per partition.
+    offsets = _offsets(totals, "_ts_part_sum", within).where("_ts_offset <> 0")
+    renamed = {k: f"_ts_key{i}" for i, k in enumerate([_PART, *within])}
+    offsets = offsets.select(*[F.col(k).alias(name) for k, name in renamed.items()], "_ts_offset")
+    cond = [F.col(k).eqNullSafe(F.col(name)) for k, name in renamed.items()]
+    total = F.coalesce("_ts_offset", F.lit(0)) + F.col("_ts_local_sum")
+    return local.join(F.broadcast(offsets), cond, "left").select(*df.columns, total.alias(out_col))
 
 
 def group_max_rows(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -137,13 +140,8 @@ def running_sum_within(
 ) -> DataFrame:
     """Add the inclusive running sum of ``value`` in ``order`` inside each ``keys`` group.
 
-    The sum runs over the whole table in (keys, order) with ``running_sum``, so
-    a hot group is split over range partitions; each group's total before its
-    first row (one row per group) is then subtracted.
+    The rows are range-partitioned on (keys, order) by ``running_sum``, so a hot
+    group is split over many tasks.
     """
     keys = list(keys)
-    glob = running_sum(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], value, "_ts_run")
-    starts = glob.groupBy(*keys).agg(F.min(F.col("_ts_run") - F.col(value)).alias("_ts_g0"))
-    starts = starts.select(*[F.col(k).alias(f"_ts_key{i}") for i, k in enumerate(keys)], "_ts_g0")
-    cond = [F.col(k).eqNullSafe(F.col(f"_ts_key{i}")) for i, k in enumerate(keys)]
-    return glob.join(starts, cond).select(*df.columns, (F.col("_ts_run") - F.col("_ts_g0")).alias(out_col))
+    return running_sum(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], value, out_col, within=keys)

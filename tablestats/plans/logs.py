@@ -3,7 +3,7 @@ host's request count to its bytes transferred."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import log_bytes, log_host, log_time
@@ -88,12 +88,15 @@ def sessions(requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
         F.min(seconds).alias("first"), F.max(seconds).alias("last"),
         F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"),
     )
-    # The request before a slot's first lies in one of the two slots before it, or more than a pause away.
-    earlier = slots.select(
-        "hostname", F.explode(F.array(F.col("slot") + 1, F.col("slot") + 2)).alias("slot"), "last"
-    ).groupBy("hostname", "slot").agg(F.max("last").alias("before"))
-    starts = F.when(F.col("first") - F.col("before") <= pause, 0).otherwise(1)
-    marked = slots.join(earlier, ["hostname", "slot"], "left").withColumn("starts", starts)
+    # The request before a slot's first lies in one of the two slots before it, or more than a pause away. So stretches
+    # of slots are looked at apart, each with the two slots before it, and a busy host is spread over many tasks.
+    stretch = lambda slot: F.floor(slot / 100)
+    placed = slots.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(F.col("slot")), stretch(F.col("slot") + 2)))))
+    before = F.lag("last").over(Window.partitionBy("hostname", "stretch").orderBy("slot"))
+    # Requests of unknown hosts are not taken for one visitor's.
+    goes_on = F.col("hostname").isNotNull() & (F.col("first") - before <= pause)
+    marked = placed.withColumn("starts", F.when(goes_on, 0).otherwise(1))
+    marked = marked.where(F.col("stretch").eqNullSafe(stretch(F.col("slot")))).drop("stretch")
     numbered = running_sum_within(marked, ["hostname"], [F.col("slot")], "starts", "visit")
     return numbered.groupBy("hostname", "visit").agg(
         F.timestamp_seconds(F.min("first")).alias("session_start"),

@@ -36,6 +36,34 @@ def test_pause_of_exactly_half_an_hour_continues_a_visit(spark):
     assert sorted(r.requests for r in got.collect()) == [1, 2, 2, 2]
 
 
+def test_visits_read_their_requests_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+    schema = "hostname string, time timestamp, bytes long"
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    # One host makes most of the requests.
+    rows = spark.range(4000).selectExpr(
+        "concat('h', if(id % 5 = 4, 1 + id % 7, 0)) hostname",
+        "timestamp_seconds(id * 900) time", "id bytes",
+    )
+    requests = rows.mapInArrow(counted, schema)
+    got = logs.sessions(requests).collect()
+    assert computed.value == 4000
+    assert sorted(r.requests for r in got if r.hostname == "h0")[-1] == 3200  # one visit of many weeks
+    assert sum(r.requests for r in got) == 4000 and sum(r.total_bytes for r in got) == sum(range(4000))
+
+
+def test_requests_of_unknown_hosts_are_not_joined_to_visits(spark):
+    start = datetime.datetime(2000, 1, 1, tzinfo=datetime.timezone.utc)
+    rows = [(h, start + datetime.timedelta(minutes=m), 1) for h in (None, "h") for m in (0, 5, 20, 40)] + [("h", None, 1)]
+    got = logs.sessions(spark.createDataFrame(rows, "hostname string, time timestamp, bytes long")).collect()
+    assert sorted((r.hostname or "", r.requests) for r in got) == [("", 1), ("", 1), ("", 2), ("h", 1), ("h", 4)]
+
+
 def test_rejected_rows_are_kept_with_their_reason(spark, odd, scratch_dir):
     obs = spark.read.parquet(odd + "/weather_obs.parquet")
     weather.write_daily_table(obs, scratch_dir + "/daily", scratch_dir + "/rejected")

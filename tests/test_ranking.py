@@ -49,3 +49,22 @@ def test_running_sum_within_groups(spark):
     exp["s"] = exp.groupby(exp.g.fillna("<null>")).v.cumsum()
     merged = got.fillna({"g": "<null>"}).merge(exp.fillna({"g": "<null>"}), on=["g", "t", "v"])
     assert len(merged) == len(rows) and (merged.s_x == merged.s_y).all()
+
+
+def test_groups_are_summed_without_shuffling_all_rows_for_a_join(spark):
+    from tablestats.operators.ranking import running_sum_within
+
+    df = _spread(spark, [(f"g{i % 900}", i, i % 5) for i in range(9000)], "g string, t int, v int")
+    least = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = running_sum_within(df, ["g"], [F.col("t")], "v", "s")
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", least)
+
+
+def test_running_sum_of_negative_values(spark):
+    rows = [(i, 3 - i % 9) for i in range(9000)]
+    got = running_sum(_spread(spark, rows, "k int, v int"), [F.col("k")], "v", "s", partitions=7).toPandas().sort_values("k")
+    assert (got.s.to_numpy() == np.cumsum([v for _, v in rows])).all()
